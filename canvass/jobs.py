@@ -130,3 +130,93 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.quarantine_bad_files(T.archive_listing(spark, data_dir))
+
+
+# -- grid ---------------------------------------------------------------------------
+
+def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import grid as G
+    pts = G.place_points(T.landed_places(spark, data_dir))
+    return G.assign_cells(pts).select("place_id", "latitude", "longitude", "q", "r", "cell_id")
+
+
+def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import grid as G
+    return G.places_per_cell(G.assign_cells(G.place_points(T.landed_places(spark, data_dir))))
+
+
+def grid_disk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import grid as G
+    return G.grid_disk(T.search_seeds(spark, data_dir)).select("seed_name", "cell_id", "q", "r", "steps")
+
+
+def cover_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import grid as G
+    return G.cover_seeds(T.search_seeds(spark, data_dir))
+
+
+def cover_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import grid as G
+    return G.cover_polygon(T.survey_areas(spark, data_dir))
+
+
+# -- search planning and archive yield -----------------------------------------------
+
+def _search():
+    from canvass.operators import search
+    return search
+
+
+def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().search_requests(T.grid_cells(spark, data_dir))
+
+
+def plan_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().plan_crawl(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+
+
+def pending_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().pending_cells(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+
+
+def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().crawl_progress(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+
+
+def refresh_due_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().refresh_due_cells(T.grid_cells(spark, data_dir),
+                                       T.archive_listing(spark, data_dir), NOW, REFRESH_DAYS)
+
+
+def _known_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = S.stage_with_raw(T.landed_places(spark, data_dir))
+    latest = L.latest_per_key(staged, columns=S.STAGED_COLUMNS)
+    return latest.where(F.col("place_id").isNotNull() & F.col("business_type").isNotNull()
+                        & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+
+def nearby_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _search()
+    return s.nearby_search(s.search_requests(T.grid_cells(spark, data_dir)),
+                           _known_places(spark, data_dir))
+
+
+def unreached_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().unreached_places(_known_places(spark, data_dir), T.grid_cells(spark, data_dir),
+                                      T.archive_listing(spark, data_dir))
+
+
+def cap_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().cap_saturation(T.archive_listing(spark, data_dir))
+
+
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().search_yield(T.archive_listing(spark, data_dir))
+
+
+def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().approx_distinct_places(T.archive_listing(spark, data_dir))
+
+
+def cell_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().cell_overlap(T.archive_listing(spark, data_dir))

@@ -14,6 +14,7 @@ from importlib import resources
 _PRELUDES = {
     "leads": ["prelude_leads.sql"],
     "archive": ["prelude_archive.sql"],
+    "cells": ["prelude_cells.sql"],
 }
 
 
