@@ -220,3 +220,108 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search().cell_overlap(T.archive_listing(spark, data_dir))
+
+
+# -- load history -------------------------------------------------------------------
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.stage_with_raw(T.landed_places(spark, data_dir))
+
+
+def leads_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import history as H
+    return H.leads_as_of(T.landed_places(spark, data_dir), AS_OF).select(
+        "place_id", "priority_tier", "has_phone", "business_status", "ingested_at")
+
+
+def call_list_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import history as H
+    return H.call_list_delta(T.landed_places(spark, data_dir), DELTA_T1, DELTA_T2)
+
+
+def place_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import history as H
+    return H.place_change_log(_staged(spark, data_dir))
+
+
+def new_leads_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import history as H
+    return H.new_leads_by_day(_staged(spark, data_dir))
+
+
+def closed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import history as H
+    return H.closed_leads(_staged(spark, data_dir))
+
+
+def stale_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import history as H
+    return H.stale_places(_staged(spark, data_dir), NOW, STALE_DAYS)
+
+
+def upsert_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every landed load into a fresh versioned raw table and read it back."""
+    from canvass.operators import history as H
+    from canvass.session import work_dir
+    from canvass.sources.snapshots import SnapshotTable
+    table = SnapshotTable(spark, work_dir(spark, "raw_places"))
+    table.write(H.replay_loads(T.landed_places(spark, data_dir)))
+    return table.read()
+
+
+# -- duplicates ---------------------------------------------------------------------
+
+def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import dedupe as D
+    return D.dedupe_by_key(A.read_archive(T.archive_listing(spark, data_dir)))
+
+
+def shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import dedupe as D
+    return D.shared_phones(_leads(spark, data_dir))
+
+
+def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import dedupe as D
+    from canvass.session import checkpoint_root
+    checkpoint_root(spark)
+    return D.duplicate_listing_clusters(_leads(spark, data_dir))
+
+
+# -- quality --------------------------------------------------------------------------
+
+def validate_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import quality as Q
+    return Q.validate_raw(T.landed_places(spark, data_dir), NOW)
+
+
+def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import quality as Q
+    return Q.validate_staging(S.stage_places(T.landed_places(spark, data_dir)))
+
+
+def validate_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import quality as Q
+    return Q.validate_leads(_leads(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import quality as Q
+    return Q.source_freshness(T.landed_places(spark, data_dir), NOW)
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import quality as Q
+    return Q.not_null_violations(T.landed_places(spark, data_dir))
+
+
+# -- export ---------------------------------------------------------------------------
+
+def export_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the call list CSV for :data:`EXPORT_DATE` and return its rows."""
+    from canvass.session import work_dir
+    from canvass.sources.export import export_csv
+    calls = L.call_list(_leads(spark, data_dir))
+    calls = calls.checkpoint()
+    export_csv(calls, work_dir(spark, "exports"), EXPORT_DATE, sort_by="rank")
+    return calls
