@@ -325,3 +325,70 @@ def export_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = calls.checkpoint()
     export_csv(calls, work_dir(spark, "exports"), EXPORT_DATE, sort_by="rank")
     return calls
+
+
+# -- streams ----------------------------------------------------------------------------
+#
+# Each stream job replays its table as files arriving in time order (one file
+# per micro-batch), runs the streaming query until the source is drained, and
+# returns the final result. The work folder holds the replayed source, the
+# checkpoints and the sinks, so an interrupted run can be restarted from its
+# checkpoint without losing or repeating files.
+
+STREAM_SOURCE_FILES = 8
+
+
+def _archive_stream(spark: SparkSession, data_dir: str, name: str):
+    from canvass.session import work_dir
+    from canvass.streaming import runner
+    work = work_dir(spark, name)
+    listing = T.archive_listing(spark, data_dir)
+    src = runner.stage_as_stream_source(listing, f"{work}/source", "written_at", STREAM_SOURCE_FILES)
+    return work, runner.file_stream(spark, src, listing.schema)
+
+
+def _file_facts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from canvass.streaming import archive_stream as AS
+    from canvass.streaming import runner
+    work, stream = _archive_stream(spark, data_dir, name)
+    facts = AS.file_facts(stream)
+    runner.append_to_files(facts, f"{work}/facts", f"{work}/checkpoints/facts")
+    return spark.read.schema(facts.schema).parquet(f"{work}/facts")
+
+
+def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.streaming import archive_stream as AS
+    return AS.arrival_counts(_file_facts(spark, data_dir, "file_arrivals"))
+
+
+def stream_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.streaming import archive_stream as AS
+    return AS.late_files(_file_facts(spark, data_dir, "late_files"))
+
+
+def stream_new_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.streaming import archive_stream as AS
+    from canvass.streaming import runner
+    work, stream = _archive_stream(spark, data_dir, "new_places")
+    sightings = AS.first_sightings(stream)
+    runner.upsert_epochs(sightings, f"{work}/sightings", f"{work}/checkpoints/sightings")
+    updates = runner.read_epochs(spark, f"{work}/sightings", sightings.schema)
+    return AS.resolve_sightings(updates)
+
+
+def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.session import work_dir
+    from canvass.streaming import load_stream as LS
+    from canvass.streaming import runner
+    work = work_dir(spark, "load_monitor")
+    landed = T.landed_places(spark, data_dir)
+    src = runner.stage_as_stream_source(landed, f"{work}/source", "ingested_at", STREAM_SOURCE_FILES)
+    counts = LS.load_counts(runner.file_stream(spark, src, landed.schema))
+    runner.upsert_epochs(counts, f"{work}/counts", f"{work}/checkpoints/counts")
+    keys = LS.load_distinct_keys(runner.file_stream(spark, src, landed.schema))
+    runner.append_to_files(keys, f"{work}/keys", f"{work}/checkpoints/keys")
+    count_log = runner.read_epochs(spark, f"{work}/counts", counts.schema)
+    latest = count_log.groupBy("ingested_at").agg(
+        F.max_by(F.struct("rows", "no_id_rows", "null_rows"), "epoch").alias("c")
+    ).select("ingested_at", "c.*")
+    return LS.load_report(latest, spark.read.schema(keys.schema).parquet(f"{work}/keys"))
