@@ -392,3 +392,36 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.struct("rows", "no_id_rows", "null_rows"), "epoch").alias("c")
     ).select("ingested_at", "c.*")
     return LS.load_report(latest, spark.read.schema(keys.schema).parquet(f"{work}/keys"))
+
+
+# -- loads, publishing and the daily run ------------------------------------------------
+
+def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole archive into a fresh raw place table and return its rows."""
+    from canvass.plans.ingest import ArchiveLoader
+    from canvass.session import work_dir
+    loader = ArchiveLoader(spark, work_dir(spark, "ingest"))
+    loader.load(T.archive_listing(spark, data_dir), NOW)
+    return loader.places().select("place_id", "path", "position", "business_type", "cell_id",
+                                  "written_at")
+
+
+def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.plans.publish import publish_layers as publish
+    from canvass.session import work_dir
+    published = publish(T.landed_places(spark, data_dir), work_dir(spark, "prod"))
+    return published.counts(spark)
+
+
+def refresh_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.plans.publish import publish_layers as publish
+    from canvass.session import work_dir
+    return publish(T.landed_places(spark, data_dir), work_dir(spark, "prod")).leads
+
+
+def daily_lead_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.plans.daily import run_daily
+    from canvass.session import work_dir
+    run = run_daily(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir),
+                    work_dir(spark, "daily"), NOW, EXPORT_DATE)
+    return run.calls
