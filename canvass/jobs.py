@@ -425,3 +425,37 @@ def daily_lead_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_daily(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir),
                     work_dir(spark, "daily"), NOW, EXPORT_DATE)
     return run.calls
+
+
+# -- crawling and load monitoring -----------------------------------------------------
+
+CRAWL_RUN_DATE = "2027-01-01"
+CRAWL_RUN_ID = "replay"
+
+
+def fetch_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every pending search from the known places and write the replies
+    as a new archive run; returns one row per written file."""
+    from canvass.plans import crawl
+    from canvass.session import work_dir
+    s = _search()
+    pending = s.plan_crawl(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+    replies = crawl.answer_from_places(pending, _known_places(spark, data_dir))
+    folder = crawl.write_replies(replies, work_dir(spark, "archive"), CRAWL_RUN_DATE, CRAWL_RUN_ID)
+    written = crawl.read_replies(spark, folder)
+    return written.select("path", "cell_id", "business_type", "size_bytes",
+                          F.size(F.from_json("body", "array<string>")).alias("places"))
+
+
+def refine_saturated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.plans import crawl
+    from canvass.session import checkpoint_root
+    checkpoint_root(spark)
+    s = _search()
+    return crawl.refine_saturated(s.search_requests(T.grid_cells(spark, data_dir)),
+                                  _known_places(spark, data_dir))
+
+
+def load_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from canvass.operators import anomaly
+    return anomaly.score_loads(anomaly.load_volumes(T.landed_places(spark, data_dir)))
