@@ -335,7 +335,7 @@ def export_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
 # checkpoints and the sinks, so an interrupted run can be restarted from its
 # checkpoint without losing or repeating files.
 
-STREAM_SOURCE_FILES = 8
+STREAM_SOURCE_FILES = 4
 
 
 def _archive_stream(spark: SparkSession, data_dir: str, name: str):

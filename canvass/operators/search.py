@@ -129,7 +129,7 @@ def unreached_places(places: DataFrame, cells: DataFrame, listing: DataFrame,
                 .select("business_type", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")))
     reached = radius_join(pl, searched, radius_m, ("lat", "lng"), ("c_lat", "c_lng"),
                           on=["business_type"]).select("place_id").distinct()
-    gaps = pl.join(reached, "place_id", "left_anti")
+    gaps = pl.join(reached, "place_id", "left_anti").checkpoint()
     centres = grid.select(F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
     nearest = nearest_distance(gaps, centres, "place_id")
     return gaps.join(nearest, "place_id", "left").select("place_id", "business_type", "nearest_m")
