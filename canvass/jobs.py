@@ -34,7 +34,7 @@ REFRESH_DAYS = 30
 
 
 def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.build_leads(S.stage_with_raw(T.landed_places(spark, data_dir)))
+    return L.leads_from_raw(T.landed_places(spark, data_dir))
 
 
 # -- staging and leads --------------------------------------------------------
@@ -60,8 +60,7 @@ def clean_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = S.stage_with_raw(T.landed_places(spark, data_dir))
-    return L.latest_per_key(staged, columns=S.STAGED_COLUMNS)
+    return S.stage_places(L.latest_documents(T.landed_places(spark, data_dir)))
 
 
 def build_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +188,7 @@ def refresh_due_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = S.stage_with_raw(T.landed_places(spark, data_dir))
-    latest = L.latest_per_key(staged, columns=S.STAGED_COLUMNS)
+    latest = S.stage_places(L.latest_documents(T.landed_places(spark, data_dir)))
     return latest.where(F.col("place_id").isNotNull() & F.col("business_type").isNotNull()
                         & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 

@@ -30,7 +30,7 @@ def _lit_ts(value: dt.datetime):
 def leads_as_of(raw: DataFrame, as_of: dt.datetime, **lead_options) -> DataFrame:
     """The leads as they stood at ``as_of``: only rows loaded at or before it."""
     past = raw.where(F.col("ingested_at") <= _lit_ts(as_of))
-    return L.build_leads(S.stage_with_raw(past), **lead_options)
+    return L.leads_from_raw(past, **lead_options)
 
 
 def call_list_delta(raw: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:

@@ -83,10 +83,41 @@ def build_leads(staged_with_raw: DataFrame, closed_statuses=CLOSED_STATUSES,
     """Newest row per place, then the closed filter, then flags (in that order,
     so a newer closed record removes the place)."""
     latest = latest_per_key(staged_with_raw, columns=STAGED_COLUMNS)
+    return leads_from_latest(latest, closed_statuses, keep_unknown, rules)
+
+
+def leads_from_latest(latest: DataFrame, closed_statuses=CLOSED_STATUSES,
+                      keep_unknown: bool = False, rules: TierRules = TierRules()) -> DataFrame:
+    """Leads from staged rows that are already one per place."""
     return add_lead_flags(drop_closed(latest, closed_statuses, keep_unknown), rules) \
         .select(*LEAD_COLUMNS)
 
 
+def latest_documents(raw: DataFrame) -> DataFrame:
+    """The newest landed document per place id (``raw_data, ingested_at``).
+
+    Same pick as :func:`latest_per_key` on staged rows, made before staging:
+    only the document text and its time travel through the shuffle, and the
+    address and phone rules then run once per place instead of once per
+    landed row.
+    """
+    from canvass.functions.documents import doc_field, parse_document
+    keyed = raw.select(doc_field(parse_document(F.col("raw_data")), "place_id").alias("place_id"),
+                       "raw_data", F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"))
+    picked = keyed.groupBy("place_id").agg(
+        F.min_by(F.struct("raw_data", "ingested_at"),
+                 newest_first_key(F.col("ingested_at"), F.col("raw_data"))).alias("_r"))
+    return picked.select("_r.raw_data", "_r.ingested_at")
+
+
+def leads_from_raw(raw: DataFrame, closed_statuses=CLOSED_STATUSES, keep_unknown: bool = False,
+                   rules: TierRules = TierRules()) -> DataFrame:
+    """Leads straight from landed documents: newest document per place, staged,
+    then filtered and flagged. Equal to ``build_leads(stage_with_raw(raw))``."""
+    from canvass.operators.staging import stage_places
+    return leads_from_latest(stage_places(latest_documents(raw)), closed_statuses, keep_unknown, rules)
+
+
 def tier_pairs(raw: DataFrame, rules: TierRules = TierRules()) -> DataFrame:
     """Each distinct (rating, review count) pair of landed documents with its tier."""
     from canvass.operators.staging import flatten_places

@@ -42,7 +42,7 @@ def publish_layers(raw: DataFrame, root: str, view_name: str = "stg_places") ->
     staged = staged_with_raw.select(*S.STAGED_COLUMNS)
     staged.createOrReplaceTempView(view_name)
     leads_table = SnapshotTable(spark, f"{root}/leads")
-    leads_table.write(L.build_leads(staged_with_raw))
+    leads_table.write(L.leads_from_raw(raw))
     leads = leads_table.read()
     area_table = SnapshotTable(spark, f"{root}/leads_by_area")
     area_table.write(M.leads_by_area(leads))
