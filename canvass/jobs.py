@@ -320,7 +320,8 @@ def export_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     from canvass.session import work_dir
     from canvass.sources.export import export_csv
     calls = L.call_list(_leads(spark, data_dir))
-    calls = calls.checkpoint()
+    from canvass.session import durable
+    calls = durable(calls)
     export_csv(calls, work_dir(spark, "exports"), EXPORT_DATE, sort_by="rank")
     return calls
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators.spatial import radius_join
+from canvass.session import durable
 
 
 def dedupe_by_key(docs: DataFrame, key: str = "place_id") -> DataFrame:
@@ -71,7 +72,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
         .select(F.col("src").alias("node"), "label")
-    labels = labels.checkpoint()
+    labels = durable(labels)
     for _ in range(max_rounds):
         neighbour = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
                      .groupBy("src").agg(F.min("label").alias("_nl")))
@@ -82,7 +83,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                   .select(F.col("a.node").alias("node"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                           .alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = durable(jumped)
         changed = (jumped.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.numeric import ratio_half_up
 from canvass.operators.spatial import nearest_distance, radius_join
+from canvass.session import durable
 from canvass.sources import archive as A
 
 # The business types every cell is searched for.
@@ -129,7 +130,7 @@ def unreached_places(places: DataFrame, cells: DataFrame, listing: DataFrame,
                 .select("business_type", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")))
     reached = radius_join(pl, searched, radius_m, ("lat", "lng"), ("c_lat", "c_lng"),
                           on=["business_type"]).select("place_id").distinct()
-    gaps = pl.join(reached, "place_id", "left_anti").checkpoint()
+    gaps = durable(pl.join(reached, "place_id", "left_anti"))
     centres = grid.select(F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
     nearest = nearest_distance(gaps, centres, "place_id")
     return gaps.join(nearest, "place_id", "left").select("place_id", "business_type", "nearest_m")

@@ -65,3 +65,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a named parquet table in a folder of tables."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def durable(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    ``Dataset.checkpoint`` evaluates its input once to count it and again to
+    write the checkpoint files; persisting first lets the write read the
+    cached rows. The cache is dropped once the checkpoint is written, so the
+    result depends only on files in the shared folder and survives the loss
+    of any executor.
+    """
+    from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def spread(df):
+    """Give a small input at least as many partitions as the cluster has cores.
+
+    A table stored as a few large row groups scans as a few busy tasks even
+    when it is small; heavy per-row work (JSON parsing) then runs serially.
+    Large inputs already scan as many partitions and are left unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -90,6 +90,48 @@ def documents(listing: DataFrame, extra_fields: tuple[str, ...] = (),
     return parsed.dropDuplicates(["path", "position"])
 
 
+def parse_files(listing: DataFrame, extra_fields: tuple[str, ...] = (), keep_text: bool = False) -> DataFrame:
+    """Parse every body once into file-level and element-level rows.
+
+    One row per element of a good body, and one row with NULL ``position``
+    for a file with no elements (``[]`` or a bad body). Every row carries the
+    file's ``state`` and ``n_docs``; element rows carry the document fields
+    of :func:`documents`. Split it with :func:`summary_of` and
+    :func:`documents_of`.
+    """
+    cols = [c for c in LISTING_COLUMNS if c in listing.columns]
+    with_arr = listing.select(*cols, json_array(F.col("body")).alias("_arr"))
+    arr = F.col("_arr")
+    shaped = with_arr.select(
+        *cols,
+        F.when(arr.isNull(), F.lit(BAD)).when(F.size(arr) == 0, F.lit(EMPTY))
+        .otherwise(F.lit(GOOD)).alias("state"),
+        F.coalesce(F.size(arr), F.lit(0)).cast("bigint").alias("n_docs"),
+        F.posexplode_outer(arr).alias("position", "doc"))
+    fields = [doc_field(F.col("doc"), f).alias(f) for f in
+              ("place_id",)] + [
+        doc_field(F.col("doc"), "business_type").alias("doc_business_type"),
+        doc_field(F.col("doc"), "cell_id").alias("doc_cell_id"),
+        doc_field(F.col("doc"), "rating").alias("rating"),
+        doc_field(F.col("doc"), "review_count").alias("review_count"),
+    ] + [doc_field(F.col("doc"), f).alias(f) for f in extra_fields]
+    if keep_text:
+        fields.append(F.to_json(F.col("doc")).alias("raw_data"))
+    return shaped.select(*[c for c in shaped.columns if c != "doc"], *fields)
+
+
+def summary_of(parsed: DataFrame) -> DataFrame:
+    """File summary (as :func:`file_summary`) from :func:`parse_files` rows."""
+    first_rows = parsed.where(F.col("position").isNull() | (F.col("position") == 0))
+    return distinct_files(first_rows, LISTING_COLUMNS + ["state", "n_docs"])
+
+
+def documents_of(parsed: DataFrame) -> DataFrame:
+    """Element rows (as :func:`documents`) from :func:`parse_files` rows."""
+    return parsed.where(F.col("position").isNotNull()).drop("state", "n_docs") \
+        .dropDuplicates(["path", "position"])
+
+
 def read_archive(listing: DataFrame) -> DataFrame:
     """Place documents of good files with their file and position."""
     return documents(listing).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.session import table_path
+from canvass.session import spread, table_path
 
 # Columns each input table must provide; reading selects exactly these, so
 # the parquet scan prunes everything else.
@@ -38,11 +38,13 @@ def grid_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_listing(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "archive_files")
+    """The archive listing; file bodies are parsed per row, so small inputs
+    are spread over all cores (see :func:`canvass.session.spread`)."""
+    return spread(read_table(spark, root, "archive_files"))
 
 
 def landed_places(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "landed_places")
+    return spread(read_table(spark, root, "landed_places"))
 
 
 def search_seeds(spark: SparkSession, root: str) -> DataFrame:

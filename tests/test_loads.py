@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from canvass.operators import history as H
 from canvass.plans.ingest import ArchiveLoader
+from canvass.session import durable
 from canvass.sources import tables
 from tests.builders import T0, doc, landed, listing
 from tests.helpers import scale_dir
@@ -24,7 +25,7 @@ def sequential_replay(raw):
     docs = H.document_ids(raw)
     target = docs.limit(0)
     for ts in loads:
-        target = H.merge_load(target, docs.where(F.col("ingested_at") == F.lit(ts))).checkpoint()
+        target = durable(H.merge_load(target, docs.where(F.col("ingested_at") == F.lit(ts))))
     return target
 
 
