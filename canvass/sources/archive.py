@@ -145,6 +145,25 @@ def read_archive(listing: DataFrame) -> DataFrame:
     )
 
 
+_LAYOUT = r"(raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+/([^/]+)/([^/]+)\.json)$"
+
+
+def archive_listing_of(files: DataFrame) -> DataFrame:
+    """Listing rows from whole files read with ``_metadata``: columns ``value``,
+    ``full_path``, ``mtime`` and ``file_size``. Files outside the
+    ``raw/{run_date}/{run_id}/{cell}/{type}.json`` layout are skipped."""
+    path = F.col("full_path")
+    return files.select(
+        F.regexp_extract(path, _LAYOUT, 1).alias("path"),
+        F.regexp_extract(path, _LAYOUT, 3).alias("cell_id"),
+        F.regexp_extract(path, _LAYOUT, 4).alias("business_type"),
+        F.to_date(F.regexp_extract(path, _LAYOUT, 2)).alias("run_date"),
+        F.to_utc_timestamp(F.col("mtime"), "UTC").cast("timestamp_ntz").alias("written_at"),
+        F.col("file_size").cast("bigint").alias("size_bytes"),
+        F.col("value").alias("body"),
+    ).where(F.col("path") != "")
+
+
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read archive files from ``root`` into the listing form.
 
@@ -155,17 +174,7 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     files = (spark.read.option("recursiveFileLookup", "true")
              .text(root, wholetext=True)
-             .select(F.col("value").alias("body"),
-                     F.col("_metadata.file_path").alias("full_path"),
+             .select("value", F.col("_metadata.file_path").alias("full_path"),
                      F.col("_metadata.file_modification_time").alias("mtime"),
-                     F.col("_metadata.file_size").alias("size_bytes")))
-    pattern = r"(raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+/([^/]+)/([^/]+)\.json)$"
-    return files.select(
-        F.regexp_extract("full_path", pattern, 1).alias("path"),
-        F.regexp_extract("full_path", pattern, 3).alias("cell_id"),
-        F.regexp_extract("full_path", pattern, 4).alias("business_type"),
-        F.to_date(F.regexp_extract("full_path", pattern, 2)).alias("run_date"),
-        F.col("mtime").cast("timestamp_ntz").alias("written_at"),
-        F.col("size_bytes").cast("bigint").alias("size_bytes"),
-        "body",
-    ).where(F.col("path") != "")
+                     F.col("_metadata.file_size").alias("file_size")))
+    return archive_listing_of(files)

@@ -29,3 +29,29 @@ def test_folder_reader_keeps_whole_files(spark, tmp_path):
                       "raw/2026-05-02/run2/c2/hostel.json": ("bad", 0)}
     docs = A.read_archive(listing).collect()
     assert sorted(r["place_id"] for r in docs) == ["p1", "p2"]
+
+
+def test_follow_archive_loads_each_file_once(spark, tmp_path):
+    import datetime as dt
+    from canvass.plans.ingest import follow_archive
+
+    def put(rel, docs):
+        path = tmp_path / "arch" / rel
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text(json.dumps(docs, indent=2), encoding="utf-8")
+
+    put("raw/2026-05-01/run1/c1/restaurant.json", [doc(pid="p1"), doc(pid="p2")])
+    put("raw/2026-05-01/run1/c1/hostel.json", [])
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    first = follow_archive(spark, str(tmp_path / "arch"), state, ckpt, dt.datetime(2026, 5, 2))
+    assert sum(r.new_files for r in first) == 2
+    put("raw/2026-05-03/run2/c2/restaurant.json", [doc(pid="p2", reviews=999), doc(pid="p3")])
+    second = follow_archive(spark, str(tmp_path / "arch"), state, ckpt, dt.datetime(2026, 5, 4))
+    assert sum(r.new_files for r in second) == 1
+    third = follow_archive(spark, str(tmp_path / "arch"), state, ckpt, dt.datetime(2026, 5, 5))
+    assert sum(r.new_files for r in third) == 0
+    from canvass.plans.ingest import ArchiveLoader
+    places = {r["place_id"]: r["path"] for r in ArchiveLoader(spark, state).places().collect()}
+    assert places == {"p1": "raw/2026-05-01/run1/c1/restaurant.json",
+                      "p2": "raw/2026-05-03/run2/c2/restaurant.json",
+                      "p3": "raw/2026-05-03/run2/c2/restaurant.json"}
