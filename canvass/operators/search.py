@@ -92,10 +92,11 @@ def refresh_due_cells(cells: DataFrame, listing: DataFrame, now: dt.datetime,
 # -- nearby search from known places -----------------------------------------
 
 def nearby_search(requests: DataFrame, places: DataFrame, radius_m: float = SEARCH_RADIUS_M,
-                  k: int = RESULT_CAP) -> DataFrame:
+                  k: int = RESULT_CAP, rank_by: str = "reviews") -> DataFrame:
     """Answer each request from known places: places of the requested type within
     ``radius_m`` of the cell centre, the top ``k`` by review count (NULL last)
-    then place id, with the uncapped ``match_count``.
+    then place id, with the uncapped ``match_count``. ``rank_by="distance"``
+    ranks the nearest places first instead.
 
     ``requests``: cell_id, lat, lng, business_type. ``places``: place_id,
     business_type, latitude, longitude, review_count.
@@ -106,10 +107,13 @@ def nearby_search(requests: DataFrame, places: DataFrame, radius_m: float = SEAR
     matches = radius_join(pl, req, radius_m, ("latitude", "longitude"), ("c_lat", "c_lng"),
                           on=["business_type"])
     w = Window.partitionBy("cell_id", "business_type")
+    if rank_by == "distance":
+        order = [F.col("distance_m").asc(), F.col("place_id").asc()]
+    else:
+        order = [F.col("review_count").desc_nulls_last(), F.col("place_id").asc()]
     ranked = matches.select(
         "cell_id", "business_type", "place_id", "distance_m",
-        F.row_number().over(w.orderBy(F.col("review_count").desc_nulls_last(),
-                                      F.col("place_id").asc())).cast("int").alias("rank"),
+        F.row_number().over(w.orderBy(*order)).cast("int").alias("rank"),
         F.count(F.lit(1)).over(w).alias("match_count"),
     )
     return ranked.where(F.col("rank") <= k).select(

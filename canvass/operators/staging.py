@@ -33,13 +33,18 @@ def flatten_places(raw: DataFrame, raw_col: str = "raw_data", strict: bool = Fal
 
 
 def parse_address(df: DataFrame, col: str = "address",
-                  descriptors=text.STREET_DESCRIPTORS) -> DataFrame:
-    """Add ``area``, ``city`` and ``state`` parsed from the right of the address."""
+                  descriptors=text.STREET_DESCRIPTORS, full_state: bool = False) -> DataFrame:
+    """Add ``area``, ``city`` and ``state`` parsed from the right of the address.
+
+    By default ``state`` is the first space-separated token of the untrimmed
+    second part from the right, which is ``''`` for a normal address;
+    ``full_state=True`` keeps multi-word names and drops the postal code.
+    """
     a = F.col(col)
     return df.withColumns({
         "area": text.area_of(a, descriptors),
         "city": text.city_of(a),
-        "state": text.state_of(a),
+        "state": text.full_state_of(a) if full_state else text.state_of(a),
     })
 
 
@@ -51,16 +56,17 @@ def clean_phone(df: DataFrame, col: str = "phone") -> DataFrame:
     return df.withColumn("phone_clean", text.clean_phone(F.col(col)))
 
 
-def stage_with_raw(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage_with_raw(raw: DataFrame, strict: bool = False, full_state: bool = False) -> DataFrame:
     """Staged columns plus ``raw_data`` and ``cell_id`` (for tie-breaks and lineage)."""
     flat = flatten_places(raw, strict=strict)
-    staged = flat.transform(parse_address).transform(extract_pincode).transform(clean_phone)
+    staged = (parse_address(flat, full_state=full_state)
+              .transform(extract_pincode).transform(clean_phone))
     return staged.select(*STAGED_COLUMNS, "raw_data", "cell_id")
 
 
-def stage_places(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage_places(raw: DataFrame, strict: bool = False, full_state: bool = False) -> DataFrame:
     """The 20 staged columns, one row per landed row (repeats kept)."""
-    return stage_with_raw(raw, strict).select(*STAGED_COLUMNS)
+    return stage_with_raw(raw, strict, full_state).select(*STAGED_COLUMNS)
 
 
 def distinct_values(raw: DataFrame, field: str) -> DataFrame:

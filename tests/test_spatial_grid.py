@@ -123,3 +123,12 @@ def test_nearby_search_caps_at_twenty_with_full_count(spark):
     assert len(rows) == 20 and {r["match_count"] for r in rows} == {25}
     assert sorted(r["rank"] for r in rows) == list(range(1, 21))
     assert {r["place_id"] for r in rows if r["rank"] == 1} == {"p24"}
+
+
+def test_nearby_search_by_distance(spark):
+    places = [("near", "cafe", 17.0, 78.0001, 1), ("far", "cafe", 17.0, 78.003, 900)]
+    pl = spark.createDataFrame(places, "place_id string, business_type string, latitude double, longitude double, review_count bigint")
+    req = spark.createDataFrame([("c", 17.0, 78.0, "cafe")], "cell_id string, lat double, lng double, business_type string")
+    by_reviews = {r["place_id"]: r["rank"] for r in search.nearby_search(req, pl).collect()}
+    by_distance = {r["place_id"]: r["rank"] for r in search.nearby_search(req, pl, rank_by="distance").collect()}
+    assert by_reviews == {"far": 1, "near": 2} and by_distance == {"near": 1, "far": 2}

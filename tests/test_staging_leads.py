@@ -9,6 +9,7 @@ from canvass.operators import marts as M
 from canvass.operators import staging as S
 from tests.builders import T0, doc, landed
 
+# Made-up addresses, phones and ratings covering each parsing rule.
 ADDRESSES = [
     ("12 Market St, Ameerpet, Hyderabad, Telangana 500016, India", "Ameerpet", "Hyderabad", "", "500016"),
     ("4, Begumpet, Road, Hyderabad, Telangana 500016, India", "Begumpet", "Hyderabad", "", "500016"),
@@ -29,6 +30,12 @@ def test_address_rules(spark):
         assert (r["area"], r["city"], r["state"], r["pincode"]) == (area, city, state, pin), addr
 
 
+def test_full_state_option_in_staging(spark):
+    raw = landed(spark, [(doc(pid="a", address="1, X, Y, Andhra Pradesh 520001, India"), T0)])
+    assert S.stage_places(raw).first()["state"] == ""
+    assert S.stage_places(raw, full_state=True).first()["state"] == "Andhra Pradesh"
+
+
 def test_full_state_keeps_multi_word_names(spark):
     raw = landed(spark, [(doc(pid="a", address="1, X, Vijayawada, Andhra Pradesh 520001, India"), T0),
                          (doc(pid="b", address="1,Benz Circle,Vijayawada,Andhra Pradesh,India"), T0)])
