@@ -4,7 +4,8 @@
 partition. Instead the rows are range-partitioned and sorted on the order
 keys, each row gets its position inside its partition, and a tiny table of
 per-partition row counts (one row per partition) turns that into a global
-1-based rank.
+1-based rank. The sorted rows are checkpointed once, so the counts and the
+ranks read the same partitions and the input is computed only once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.session import durable
+
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in 33 bits
 
 
@@ -24,8 +27,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     with_pos = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
-    with_pos = with_pos.withColumn("_part", F.shiftright(F.col("_mid"), 33)) \
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+    with_pos = durable(with_pos.withColumn("_part", F.shiftright(F.col("_mid"), 33))
+                       .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     counts = with_pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
