@@ -24,9 +24,13 @@ def test_newest_row_per_place_is_a_partial_aggregate(spark, sf_dir):
     assert text.count("SortAggregate") + text.count("HashAggregate") >= 2
 
 
-def test_call_list_rank_avoids_single_partition_window_over_leads(spark, sf_dir):
-    text = _formatted(jobs.call_list(spark, sf_dir))
-    assert "repartitionbyrange" in text.lower() or "rangepartitioning" in text.lower()
+def test_call_list_rank_has_no_window_over_leads(spark, sf_dir):
+    df = jobs.call_list(spark, sf_dir)
+    windows = [line for line in _formatted(df).splitlines() if line.startswith("Arguments") and "_offset" in line
+               or "windowspecdefinition" in line.lower()]
+    assert all("_part" in w for w in windows)
+    ranks = sorted(r["rank"] for r in df.select("rank").collect())
+    assert ranks == list(range(1, len(ranks) + 1))
 
 
 def test_nearby_search_has_no_nested_loop(spark, sf_dir):
