@@ -44,9 +44,18 @@ def mean_half_up(total: Column, count: Column, unit: int = 1, places: int = 0) -
 
 
 def ntz_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` (zone independent)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
+    """Microseconds since 1970-01-01 of a wall-clock ``timestamp_ntz``.
+
+    Computed from the date and time-of-day fields alone, so the result does
+    not depend on the session time zone (no daylight-saving shifts).
+    """
+    t = ts.cast("timestamp_ntz")
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)             # decimal seconds with micros
+    return (days * F.lit(86_400_000_000)
+            + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(t).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -68,3 +77,13 @@ def newest_first_key(ts: Column, tiebreak: Column) -> Column:
 def nulls_last(c: Column, alias: str) -> list[Column]:
     """Struct fields that sort a column ascending with NULL last."""
     return [c.isNull().alias(f"{alias}_null"), c.alias(alias)]
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (or ISO text).
+
+    Built from the ISO text, so the session time zone never shifts it (a
+    Python ``datetime`` literal would first become a zoned instant).
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

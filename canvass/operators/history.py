@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.documents import doc_field, parse_document
-from canvass.functions.numeric import hours_between, newest_first_key, ntz_micros
+from canvass.functions.numeric import hours_between, newest_first_key, ntz_micros, wall_clock
 from canvass.operators import leads as L
 from canvass.operators import staging as S
 
@@ -24,7 +24,7 @@ CLOSED_STATUSES = ("CLOSED_PERMANENTLY", "PERMANENTLY_CLOSED", "CLOSED_TEMPORARI
 
 
 def _lit_ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def leads_as_of(raw: DataFrame, as_of: dt.datetime, **lead_options) -> DataFrame:

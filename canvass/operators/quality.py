@@ -17,7 +17,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.numeric import hours_between
+from canvass.functions.numeric import hours_between, wall_clock
 from canvass.functions.text import STREET_DESCRIPTORS
 
 log = logging.getLogger(__name__)
@@ -99,7 +99,7 @@ def pattern_share(col: str, regex: str, max_pct: float, name: str) -> Rule:
 
 def freshness(col: str, now: dt.datetime, max_hours: float, name: str = "freshness") -> Rule:
     """Hours from the newest ``col`` to ``now``; passes under ``max_hours``."""
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = wall_clock(now)
     return Rule(name, lambda: hours_between(F.max(F.col(col)), now_col), lambda v: v < max_hours)
 
 
@@ -198,7 +198,7 @@ def source_freshness(raw: DataFrame, now: dt.datetime, warn_hours: float = 24.0,
                      error_hours: float = 48.0) -> DataFrame:
     """Graded freshness: pass, warn from ``warn_hours``, error from ``error_hours``
     or when nothing was ever loaded."""
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = wall_clock(now)
     g = raw.agg(F.max("ingested_at").alias("last_loaded"))
     age = hours_between(F.col("last_loaded"), now_col)
     status = (F.when(F.col("age_hours").isNull(), "error")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.functions.numeric import ratio_half_up
+from canvass.functions.numeric import ratio_half_up, wall_clock
 from canvass.operators.spatial import nearest_distance, radius_join
 from canvass.session import durable
 from canvass.sources import archive as A
@@ -83,7 +83,7 @@ def refresh_due_cells(cells: DataFrame, listing: DataFrame, now: dt.datetime,
     per_cell = files.groupBy("cell_id").agg(
         F.max("written_at").alias("last_written"),
         F.count_distinct("business_type").cast("int").alias("types_present"))
-    cutoff = F.lit(now).cast("timestamp_ntz") - F.make_dt_interval(F.lit(max_age_days))
+    cutoff = wall_clock(now) - F.make_dt_interval(F.lit(max_age_days))
     due = per_cell.where(F.col("last_written") < cutoff)
     return distinct_cells(cells).join(due, "cell_id", "inner").select(
         "cell_id", "lat", "lng", "last_written", "types_present")

@@ -150,7 +150,8 @@ _LAYOUT = r"(raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+/([^/]+)/([^/]+)\.json)$"
 
 def archive_listing_of(files: DataFrame) -> DataFrame:
     """Listing rows from whole files read with ``_metadata``: columns ``value``,
-    ``full_path``, ``mtime`` and ``file_size``. Files outside the
+    ``full_path``, ``mtime`` and ``file_size``. ``written_at`` is the
+    modification time as a UTC wall-clock value. Files outside the
     ``raw/{run_date}/{run_id}/{cell}/{type}.json`` layout are skipped."""
     path = F.col("full_path")
     return files.select(
@@ -158,7 +159,8 @@ def archive_listing_of(files: DataFrame) -> DataFrame:
         F.regexp_extract(path, _LAYOUT, 3).alias("cell_id"),
         F.regexp_extract(path, _LAYOUT, 4).alias("business_type"),
         F.to_date(F.regexp_extract(path, _LAYOUT, 2)).alias("run_date"),
-        F.to_utc_timestamp(F.col("mtime"), "UTC").cast("timestamp_ntz").alias("written_at"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                           F.col("mtime").cast("timestamp_ntz")).alias("written_at"),
         F.col("file_size").cast("bigint").alias("size_bytes"),
         F.col("value").alias("body"),
     ).where(F.col("path") != "")

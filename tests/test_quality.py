@@ -87,3 +87,15 @@ def test_not_null_violations_repeat_per_rule(spark):
     raw = landed(spark, [(None, None), (None, T0), (doc(pid=None), T0)])
     rules = sorted(r["rule"] for r in Q.not_null_violations(raw).collect())
     assert rules == ["ingested_at", "raw_data", "raw_data"]
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    # Two wall-clock values on either side of a daylight-saving change in New York.
+    raw = landed(spark, [(doc(), dt.datetime(2026, 3, 7, 12, 0, 0, 250000))])
+    now = dt.datetime(2026, 3, 9, 12, 0, 0, 250000)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert Q.source_freshness(raw, now).first()["age_hours"] == 48.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
