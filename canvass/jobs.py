@@ -458,3 +458,11 @@ def refine_saturated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     from canvass.operators import anomaly
     return anomaly.score_loads(anomaly.load_volumes(T.landed_places(spark, data_dir)))
+
+
+def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _search().archive_run_summary(T.archive_listing(spark, data_dir))
+
+
+def tier_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.tier_mix_by_type(_leads(spark, data_dir))

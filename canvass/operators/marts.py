@@ -151,3 +151,18 @@ def area_tier_rollup(leads: DataFrame) -> DataFrame:
     level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2)
              .when(F.col("_gid") == 3, 1).otherwise(0)).cast("int")
     return g.select("city", "area", "priority_tier", level.alias("level"), "leads", "callable")
+
+
+def tier_mix_by_type(leads: DataFrame) -> DataFrame:
+    """Per business type (NULL a value): leads per tier and the callable share.
+
+    Shows whether one set of tier thresholds suits every type (caterers and
+    hostels collect far fewer reviews than restaurants)."""
+    g = leads.groupBy("business_type").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(F.col("priority_tier") == "HIGH").alias("high"),
+        F.count_if(F.col("priority_tier") == "MEDIUM").alias("medium"),
+        F.count_if(F.col("priority_tier") == "LOW").alias("low"),
+        F.count_if(F.col("has_phone")).alias("callable"))
+    return g.select("business_type", "leads", "high", "medium", "low", "callable",
+                    ratio_half_up(F.col("callable"), F.col("leads")).alias("callable_pct"))

@@ -205,3 +205,30 @@ def cell_overlap(listing: DataFrame) -> DataFrame:
     return per_cell.join(flagged, "cell_id").select(
         "cell_id", "documents", "distinct_places", "shared_places",
         ratio_half_up(F.col("shared_places"), F.col("distinct_places")).alias("overlap_pct"))
+
+
+def archive_run_summary(listing: DataFrame) -> DataFrame:
+    """Per crawler run (``run_date`` and the run id in the path): files, cells,
+    types, empty and bad replies, documents, distinct places, and places the
+    archive shows for the first time in that run (by the earliest written
+    file holding them, ties to the smallest path)."""
+    run_id = F.regexp_extract(F.col("path"), r"^raw/[^/]+/([^/]+)/", 1)
+    files = A.file_summary(listing).withColumn("run_id", run_id)
+    per_run = files.groupBy("run_date", "run_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_distinct("cell_id").alias("cells"),
+        F.count_distinct("business_type").alias("business_types"),
+        F.count_if(F.col("state") == A.EMPTY).alias("empty_files"),
+        F.count_if(F.col("state") == A.BAD).alias("bad_files"),
+        F.coalesce(F.sum("n_docs"), F.lit(0)).cast("bigint").alias("documents"))
+    docs = (A.documents(listing).where(F.col("place_id").isNotNull())
+            .withColumn("run_id", run_id))
+    places = docs.groupBy("run_date", "run_id").agg(F.count_distinct("place_id").alias("distinct_places"))
+    first = docs.groupBy("place_id").agg(
+        F.min(F.struct("written_at", "path", "run_date", "run_id")).alias("_f"))
+    new = first.groupBy(F.col("_f.run_date").alias("run_date"), F.col("_f.run_id").alias("run_id")) \
+        .agg(F.count(F.lit(1)).alias("new_places"))
+    return (per_run.join(places, ["run_date", "run_id"], "left").join(new, ["run_date", "run_id"], "left")
+            .select("run_date", "run_id", "files", "cells", "business_types", "empty_files", "bad_files",
+                    "documents", F.coalesce("distinct_places", F.lit(0)).alias("distinct_places"),
+                    F.coalesce("new_places", F.lit(0)).alias("new_places")))
