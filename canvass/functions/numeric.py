@@ -74,11 +74,6 @@ def newest_first_key(ts: Column, tiebreak: Column) -> Column:
     )
 
 
-def nulls_last(c: Column, alias: str) -> list[Column]:
-    """Struct fields that sort a column ascending with NULL last."""
-    return [c.isNull().alias(f"{alias}_null"), c.alias(alias)]
-
-
 def wall_clock(value) -> Column:
     """A ``timestamp_ntz`` literal for a naive ``datetime`` (or ISO text).
 

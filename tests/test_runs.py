@@ -112,3 +112,21 @@ def test_approx_top_areas_are_exact_counts(spark):
     assert all(exact[r["area"]] == r["est_leads"] for r in top)
     cutoff = sorted(exact.values(), reverse=True)[min(20, len(exact)) - 1]
     assert {a for a, c in exact.items() if c > cutoff} <= {r["area"] for r in top}
+
+
+def test_first_sightings_survive_restart(spark, tmp_path):
+    data = tables.archive_listing(spark, scale_dir("odd"))
+    src, sink, ckpt = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    # Files written later arrive first; the state must still keep the earliest sighting.
+    runner.stage_as_stream_source(data.where("written_at >= '2026-07-01'"), src + "/a", "written_at", 2)
+    stream = runner.file_stream(spark, src + "/*", data.schema)
+    runner.upsert_epochs(AS.first_sightings(stream), sink, ckpt)
+    runner.stage_as_stream_source(data.where("written_at < '2026-07-01'"), src + "/b", "written_at", 2)
+    sightings = AS.first_sightings(runner.file_stream(spark, src + "/*", data.schema))
+    runner.upsert_epochs(sightings, sink, ckpt)
+    got = AS.resolve_sightings(runner.read_epochs(spark, sink, sightings.schema))
+    from canvass.sources import archive as A
+    docs = A.documents(data).where("place_id IS NOT NULL")
+    batch = docs.groupBy("place_id").agg(F.min(F.struct("written_at", "path", "position")).alias("f"))
+    expected = {(r["place_id"], r["f"]["written_at"], r["f"]["path"]) for r in batch.collect()}
+    assert {(r["place_id"], r["first_seen_at"], r["first_path"]) for r in got.collect()} == expected
