@@ -356,8 +356,14 @@ def _file_facts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run day and type counts kept by a stateful streaming aggregation."""
     from canvass.streaming import archive_stream as AS
-    return AS.arrival_counts(_file_facts(spark, data_dir, "file_arrivals"))
+    from canvass.streaming import runner
+    work, stream = _archive_stream(spark, data_dir, "file_arrivals")
+    counts = AS.arrival_counts(AS.file_facts(stream))
+    runner.upsert_epochs(counts, f"{work}/counts", f"{work}/checkpoints/counts")
+    log = runner.read_epochs(spark, f"{work}/counts", counts.schema)
+    return runner.latest_rows(log, ["run_date", "business_type"])
 
 
 def stream_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,21 +382,17 @@ def stream_new_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load counts kept by one stateful streaming query."""
     from canvass.session import work_dir
     from canvass.streaming import load_stream as LS
     from canvass.streaming import runner
     work = work_dir(spark, "load_monitor")
     landed = T.landed_places(spark, data_dir)
     src = runner.stage_as_stream_source(landed, f"{work}/source", "ingested_at", STREAM_SOURCE_FILES)
-    counts = LS.load_counts(runner.file_stream(spark, src, landed.schema))
-    runner.upsert_epochs(counts, f"{work}/counts", f"{work}/checkpoints/counts")
-    keys = LS.load_distinct_keys(runner.file_stream(spark, src, landed.schema))
-    runner.append_to_files(keys, f"{work}/keys", f"{work}/checkpoints/keys")
-    count_log = runner.read_epochs(spark, f"{work}/counts", counts.schema)
-    latest = count_log.groupBy("ingested_at").agg(
-        F.max_by(F.struct("rows", "no_id_rows", "null_rows"), "epoch").alias("c")
-    ).select("ingested_at", "c.*")
-    return LS.load_report(latest, spark.read.schema(keys.schema).parquet(f"{work}/keys"))
+    report = LS.load_monitor(runner.file_stream(spark, src, landed.schema))
+    runner.upsert_epochs(report, f"{work}/report", f"{work}/checkpoints/report")
+    log = runner.read_epochs(spark, f"{work}/report", report.schema)
+    return runner.latest_rows(log, ["ingested_at"])
 
 
 # -- loads, publishing and the daily run ------------------------------------------------

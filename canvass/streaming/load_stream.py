@@ -1,9 +1,10 @@
 """Monitoring landed loads as their rows arrive.
 
 Rows of one load share ``ingested_at`` and may arrive in any order and over
-several micro-batches. Simple counts are kept by a streaming aggregation;
-distinct places and distinct rows need de-duplication, which a second
-stream does with watermarked state before its results are counted.
+several micro-batches. One streaming query keeps, per load, the row counts
+and the numbers of distinct places and distinct rows: every row is counted,
+and de-duplicated (load, place id) and (load, row text) facts, held in
+watermarked state, are counted next to it.
 """
 
 from __future__ import annotations
@@ -20,38 +21,30 @@ def _keyed(stream: DataFrame) -> DataFrame:
         "ingested_at", "raw_data", doc_field(doc, "place_id").alias("place_id"))
 
 
-def load_counts(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate per load: rows, documents without id, NULL rows."""
-    return _keyed(stream).groupBy("ingested_at").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("raw_data").isNotNull() & F.col("place_id").isNull()).alias("no_id_rows"),
-        F.count_if(F.col("raw_data").isNull()).alias("null_rows"))
-
-
-def load_distinct_keys(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Distinct (load, kind, key) facts: ``kind`` is ``id`` (place ids) or
-    ``row`` (a SHA-256 of the row text, NULL rows as one key)."""
-    keyed = _keyed(stream)
+def load_monitor(stream: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Streaming aggregate per load: rows, distinct places, documents without
+    id, NULL rows and repeated rows (rows minus distinct rows)."""
+    keyed = _keyed(stream).withColumn(
+        "_event", F.to_utc_timestamp(F.col("ingested_at").cast("string"), "UTC")
+    ).withWatermark("_event", delay)
+    every = keyed.select(
+        "ingested_at", "_event", F.lit("all").alias("kind"),
+        F.when(F.col("raw_data").isNull(), "null")
+        .when(F.col("place_id").isNull(), "no_id").alias("key"))
     facts = keyed.select(
-        "ingested_at",
+        "ingested_at", "_event",
         F.explode(F.array(
             F.struct(F.lit("id").alias("kind"), F.col("place_id").alias("key")),
             F.struct(F.lit("row").alias("kind"), F.sha2(F.col("raw_data"), 256).alias("key")),
-        )).alias("f")).select("ingested_at", "f.kind", "f.key")
-    facts = facts.where((F.col("kind") == "row") | F.col("key").isNotNull())
-    timed = facts.withColumn("_event", F.to_utc_timestamp(F.col("ingested_at").cast("string"), "UTC"))
-    return (timed.withWatermark("_event", delay)
-            .dropDuplicates(["_event", "kind", "key"])
-            .select("ingested_at", "kind", "key"))
-
-
-def load_report(counts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Join the per-load counts with the distinct-key counts."""
-    per_kind = keys.groupBy("ingested_at").agg(
+        )).alias("f")).select("ingested_at", "_event", "f.kind", "f.key")
+    distinct = (facts.where((F.col("kind") == "row") | F.col("key").isNotNull())
+                .dropDuplicates(["_event", "kind", "key"]))
+    both = every.unionByName(distinct)
+    g = both.groupBy("ingested_at").agg(
+        F.count_if(F.col("kind") == "all").alias("rows"),
         F.count_if(F.col("kind") == "id").alias("distinct_places"),
+        F.count_if((F.col("kind") == "all") & (F.col("key") == "no_id")).alias("no_id_rows"),
+        F.count_if((F.col("kind") == "all") & (F.col("key") == "null")).alias("null_rows"),
         F.count_if(F.col("kind") == "row").alias("_distinct_rows"))
-    return counts.join(per_kind, "ingested_at", "left").select(
-        "ingested_at", "rows",
-        F.coalesce(F.col("distinct_places"), F.lit(0)).alias("distinct_places"),
-        "no_id_rows", "null_rows",
-        (F.col("rows") - F.coalesce(F.col("_distinct_rows"), F.lit(0))).alias("repeated_rows"))
+    return g.select("ingested_at", "rows", "distinct_places", "no_id_rows", "null_rows",
+                    (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"))
