@@ -17,11 +17,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.operators import anomaly
+from canvass.operators import dedupe as D
+from canvass.operators import grid as G
+from canvass.operators import history as H
 from canvass.operators import leads as L
 from canvass.operators import marts as M
+from canvass.operators import quality as Q
+from canvass.operators import search
 from canvass.operators import staging as S
+from canvass.plans import crawl
+from canvass.plans.daily import run_daily
+from canvass.plans.ingest import ArchiveLoader
+from canvass.plans.publish import publish_layers as publish
+from canvass.session import checkpoint_root, durable, work_dir
 from canvass.sources import archive as A
 from canvass.sources import tables as T
+from canvass.sources.export import export_csv
+from canvass.sources.snapshots import SnapshotTable
+from canvass.streaming import archive_stream as AS
+from canvass.streaming import load_stream as LS
+from canvass.streaming import runner
 
 # Clock and report parameters of the jobs below.
 NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -134,56 +150,46 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- grid ---------------------------------------------------------------------------
 
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import grid as G
     pts = G.place_points(T.landed_places(spark, data_dir))
     return G.assign_cells(pts).select("place_id", "latitude", "longitude", "q", "r", "cell_id")
 
 
 def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import grid as G
     return G.places_per_cell(G.assign_cells(G.place_points(T.landed_places(spark, data_dir))))
 
 
 def grid_disk(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import grid as G
     return G.grid_disk(T.search_seeds(spark, data_dir)).select("seed_name", "cell_id", "q", "r", "steps")
 
 
 def cover_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import grid as G
     return G.cover_seeds(T.search_seeds(spark, data_dir))
 
 
 def cover_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import grid as G
     return G.cover_polygon(T.survey_areas(spark, data_dir))
 
 
 # -- search planning and archive yield -----------------------------------------------
 
-def _search():
-    from canvass.operators import search
-    return search
-
-
 def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().search_requests(T.grid_cells(spark, data_dir))
+    return search.search_requests(T.grid_cells(spark, data_dir))
 
 
 def plan_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().plan_crawl(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+    return search.plan_crawl(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
 
 
 def pending_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().pending_cells(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+    return search.pending_cells(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().crawl_progress(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+    return search.crawl_progress(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
 
 
 def refresh_due_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().refresh_due_cells(T.grid_cells(spark, data_dir),
+    return search.refresh_due_cells(T.grid_cells(spark, data_dir),
                                        T.archive_listing(spark, data_dir), NOW, REFRESH_DAYS)
 
 
@@ -194,30 +200,29 @@ def _known_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearby_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _search()
-    return s.nearby_search(s.search_requests(T.grid_cells(spark, data_dir)),
+    return search.nearby_search(search.search_requests(T.grid_cells(spark, data_dir)),
                            _known_places(spark, data_dir))
 
 
 def unreached_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().unreached_places(_known_places(spark, data_dir), T.grid_cells(spark, data_dir),
+    return search.unreached_places(_known_places(spark, data_dir), T.grid_cells(spark, data_dir),
                                       T.archive_listing(spark, data_dir))
 
 
 def cap_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().cap_saturation(T.archive_listing(spark, data_dir))
+    return search.cap_saturation(T.archive_listing(spark, data_dir))
 
 
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().search_yield(T.archive_listing(spark, data_dir))
+    return search.search_yield(T.archive_listing(spark, data_dir))
 
 
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().approx_distinct_places(T.archive_listing(spark, data_dir))
+    return search.approx_distinct_places(T.archive_listing(spark, data_dir))
 
 
 def cell_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().cell_overlap(T.archive_listing(spark, data_dir))
+    return search.cell_overlap(T.archive_listing(spark, data_dir))
 
 
 # -- load history -------------------------------------------------------------------
@@ -227,41 +232,32 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leads_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import history as H
     return H.leads_as_of(T.landed_places(spark, data_dir), AS_OF).select(
         "place_id", "priority_tier", "has_phone", "business_status", "ingested_at")
 
 
 def call_list_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import history as H
     return H.call_list_delta(T.landed_places(spark, data_dir), DELTA_T1, DELTA_T2)
 
 
 def place_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import history as H
     return H.place_change_log(_staged(spark, data_dir))
 
 
 def new_leads_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import history as H
     return H.new_leads_by_day(_staged(spark, data_dir))
 
 
 def closed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import history as H
     return H.closed_leads(_staged(spark, data_dir))
 
 
 def stale_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import history as H
     return H.stale_places(_staged(spark, data_dir), NOW, STALE_DAYS)
 
 
 def upsert_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every landed load into a fresh versioned raw table and read it back."""
-    from canvass.operators import history as H
-    from canvass.session import work_dir
-    from canvass.sources.snapshots import SnapshotTable
     table = SnapshotTable(spark, work_dir(spark, "raw_places"))
     table.write(H.replay_loads(T.landed_places(spark, data_dir)))
     return table.read()
@@ -270,18 +266,14 @@ def upsert_places(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- duplicates ---------------------------------------------------------------------
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import dedupe as D
     return D.dedupe_by_key(A.read_archive(T.archive_listing(spark, data_dir)))
 
 
 def shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import dedupe as D
     return D.shared_phones(_leads(spark, data_dir))
 
 
 def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import dedupe as D
-    from canvass.session import checkpoint_root
     checkpoint_root(spark)
     return D.duplicate_listing_clusters(_leads(spark, data_dir))
 
@@ -289,27 +281,22 @@ def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- quality --------------------------------------------------------------------------
 
 def validate_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import quality as Q
     return Q.validate_raw(T.landed_places(spark, data_dir), NOW)
 
 
 def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import quality as Q
     return Q.validate_staging(S.stage_places(T.landed_places(spark, data_dir)))
 
 
 def validate_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import quality as Q
     return Q.validate_leads(_leads(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import quality as Q
     return Q.source_freshness(T.landed_places(spark, data_dir), NOW)
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import quality as Q
     return Q.not_null_violations(T.landed_places(spark, data_dir))
 
 
@@ -317,10 +304,7 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the call list CSV for :data:`EXPORT_DATE` and return its rows."""
-    from canvass.session import work_dir
-    from canvass.sources.export import export_csv
     calls = L.call_list(_leads(spark, data_dir))
-    from canvass.session import durable
     calls = durable(calls)
     export_csv(calls, work_dir(spark, "exports"), EXPORT_DATE, sort_by="rank")
     return calls
@@ -338,8 +322,6 @@ STREAM_SOURCE_FILES = 4
 
 
 def _archive_stream(spark: SparkSession, data_dir: str, name: str):
-    from canvass.session import work_dir
-    from canvass.streaming import runner
     work = work_dir(spark, name)
     listing = T.archive_listing(spark, data_dir)
     src = runner.stage_as_stream_source(listing, f"{work}/source", "written_at", STREAM_SOURCE_FILES)
@@ -347,8 +329,6 @@ def _archive_stream(spark: SparkSession, data_dir: str, name: str):
 
 
 def _file_facts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    from canvass.streaming import archive_stream as AS
-    from canvass.streaming import runner
     work, stream = _archive_stream(spark, data_dir, name)
     facts = AS.file_facts(stream)
     runner.append_to_files(facts, f"{work}/facts", f"{work}/checkpoints/facts")
@@ -357,8 +337,6 @@ def _file_facts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run day and type counts kept by a stateful streaming aggregation."""
-    from canvass.streaming import archive_stream as AS
-    from canvass.streaming import runner
     work, stream = _archive_stream(spark, data_dir, "file_arrivals")
     counts = AS.arrival_counts(AS.file_facts(stream))
     runner.upsert_epochs(counts, f"{work}/counts", f"{work}/checkpoints/counts")
@@ -367,13 +345,10 @@ def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.streaming import archive_stream as AS
     return AS.late_files(_file_facts(spark, data_dir, "late_files"))
 
 
 def stream_new_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.streaming import archive_stream as AS
-    from canvass.streaming import runner
     work, stream = _archive_stream(spark, data_dir, "new_places")
     sightings = AS.first_sightings(stream)
     runner.upsert_epochs(sightings, f"{work}/sightings", f"{work}/checkpoints/sightings")
@@ -383,9 +358,6 @@ def stream_new_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load counts kept by one stateful streaming query."""
-    from canvass.session import work_dir
-    from canvass.streaming import load_stream as LS
-    from canvass.streaming import runner
     work = work_dir(spark, "load_monitor")
     landed = T.landed_places(spark, data_dir)
     src = runner.stage_as_stream_source(landed, f"{work}/source", "ingested_at", STREAM_SOURCE_FILES)
@@ -399,8 +371,6 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole archive into a fresh raw place table and return its rows."""
-    from canvass.plans.ingest import ArchiveLoader
-    from canvass.session import work_dir
     loader = ArchiveLoader(spark, work_dir(spark, "ingest"))
     loader.load(T.archive_listing(spark, data_dir), NOW)
     return loader.places().select("place_id", "path", "position", "business_type", "cell_id",
@@ -408,21 +378,15 @@ def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.plans.publish import publish_layers as publish
-    from canvass.session import work_dir
     published = publish(T.landed_places(spark, data_dir), work_dir(spark, "prod"))
     return published.counts(spark)
 
 
 def refresh_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.plans.publish import publish_layers as publish
-    from canvass.session import work_dir
     return publish(T.landed_places(spark, data_dir), work_dir(spark, "prod")).leads
 
 
 def daily_lead_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.plans.daily import run_daily
-    from canvass.session import work_dir
     run = run_daily(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir),
                     work_dir(spark, "daily"), NOW, EXPORT_DATE)
     return run.calls
@@ -437,10 +401,7 @@ CRAWL_RUN_ID = "replay"
 def fetch_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every pending search from the known places and write the replies
     as a new archive run; returns one row per written file."""
-    from canvass.plans import crawl
-    from canvass.session import work_dir
-    s = _search()
-    pending = s.plan_crawl(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+    pending = search.plan_crawl(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
     replies = crawl.answer_from_places(pending, _known_places(spark, data_dir))
     folder = crawl.write_replies(replies, work_dir(spark, "archive"), CRAWL_RUN_DATE, CRAWL_RUN_ID)
     written = crawl.read_replies(spark, folder)
@@ -449,21 +410,17 @@ def fetch_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_saturated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.plans import crawl
-    from canvass.session import checkpoint_root
     checkpoint_root(spark)
-    s = _search()
-    return crawl.refine_saturated(s.search_requests(T.grid_cells(spark, data_dir)),
+    return crawl.refine_saturated(search.search_requests(T.grid_cells(spark, data_dir)),
                                   _known_places(spark, data_dir))
 
 
 def load_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
-    from canvass.operators import anomaly
     return anomaly.score_loads(anomaly.load_volumes(T.landed_places(spark, data_dir)))
 
 
 def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search().archive_run_summary(T.archive_listing(spark, data_dir))
+    return search.archive_run_summary(T.archive_listing(spark, data_dir))
 
 
 def tier_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

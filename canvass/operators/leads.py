@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions import text
+from canvass.functions.documents import doc_field, parse_document
 from canvass.functions.numeric import newest_first_key
 from canvass.operators.ranking import global_rank
-from canvass.operators.staging import STAGED_COLUMNS
+from canvass.operators.staging import STAGED_COLUMNS, flatten_places, stage_places
 
 # The status the closed-place filter removes. The place service itself
 # reports closed places as CLOSED_PERMANENTLY, which this value does not
@@ -101,7 +102,6 @@ def latest_documents(raw: DataFrame) -> DataFrame:
     address and phone rules then run once per place instead of once per
     landed row.
     """
-    from canvass.functions.documents import doc_field, parse_document
     keyed = raw.select(doc_field(parse_document(F.col("raw_data")), "place_id").alias("place_id"),
                        "raw_data", F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"))
     picked = keyed.groupBy("place_id").agg(
@@ -114,13 +114,11 @@ def leads_from_raw(raw: DataFrame, closed_statuses=CLOSED_STATUSES, keep_unknown
                    rules: TierRules = TierRules()) -> DataFrame:
     """Leads straight from landed documents: newest document per place, staged,
     then filtered and flagged. Equal to ``build_leads(stage_with_raw(raw))``."""
-    from canvass.operators.staging import stage_places
     return leads_from_latest(stage_places(latest_documents(raw)), closed_statuses, keep_unknown, rules)
 
 
 def tier_pairs(raw: DataFrame, rules: TierRules = TierRules()) -> DataFrame:
     """Each distinct (rating, review count) pair of landed documents with its tier."""
-    from canvass.operators.staging import flatten_places
     flat = flatten_places(raw).select("rating", "review_count")
     counted = flat.groupBy("rating", "review_count").agg(F.count(F.lit(1)).alias("documents"))
     return counted.select("rating", "review_count",
@@ -164,7 +162,6 @@ def top_per_group(calls: DataFrame, group: str = "area", k: int = 5) -> DataFram
     The window has a rank filter, so Spark keeps only the top rows of each
     group on every task before the shuffle.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy(group).orderBy(F.col("rank").asc())
     return (calls.withColumn("area_rank", F.row_number().over(w).cast("int"))
             .where(F.col("area_rank") <= k)

@@ -5,7 +5,6 @@ import datetime as dt
 import json
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from canvass import jobs

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.functions.geo import DEFAULT_LATTICE, Lattice, haversine_m
+from canvass.functions.geo import DEFAULT_LATTICE
 from canvass.operators import grid as G
 from canvass.operators import search
 from canvass.operators.spatial import nearest_distance, radius_join
