@@ -48,6 +48,13 @@ def export_csv(rows: DataFrame, root: str, date: dt.date | None = None,
     parts = [s.getPath() for s in fs.listStatus(staging_path)
              if s.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder}/leads.csv")
+    if not parts:
+        # An input without partitions writes no part file: write the header alone.
+        header = jvm.org.apache.hadoop.fs.Path(f"{staging}/header.csv")
+        stream = fs.create(header, True)
+        stream.write(bytearray((",".join(out.columns) + "\r\n").encode("utf-8")))
+        stream.close()
+        parts = [header]
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
     overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     rename_opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)

@@ -108,3 +108,24 @@ def test_refine_splits_until_uncapped(spark, tmp_path):
             if 2 * 6371008.8 * math.asin(math.sqrt(h)) <= r["radius_m"]:
                 found.add(pid)
     assert found == {p[0] for p in places}
+
+
+def test_empty_call_list_ranks_and_exports_header_only(spark, tmp_path):
+    from canvass.operators import leads as L
+    empty_leads = spark.createDataFrame([], ", ".join(
+        f"{c} {t}" for c, t in [("place_id", "string"), ("name", "string"), ("area", "string"),
+                                 ("city", "string"), ("business_type", "string"), ("phone_clean", "string"),
+                                 ("rating", "double"), ("review_count", "bigint"), ("priority_tier", "string"),
+                                 ("website", "string"), ("google_maps_url", "string"), ("has_phone", "boolean")]))
+    calls = L.call_list(empty_leads)
+    assert calls.count() == 0
+    path = export_csv(calls, str(tmp_path), dt.date(2027, 1, 2), sort_by="rank")
+    rows = list(csv.reader(open(path.replace("file:", ""), encoding="utf-8", newline="")))
+    assert rows == [["name", "area", "city", "business_type", "phone", "rating", "review_count",
+                     "priority_tier", "website", "google_maps_url"]]
+
+
+def test_export_without_partitions_writes_header(spark, tmp_path):
+    df = spark.createDataFrame(spark.sparkContext.emptyRDD(), "name string, phone string")
+    path = export_csv(df, str(tmp_path), dt.date(2027, 1, 3))
+    assert open(path.replace("file:", ""), encoding="utf-8", newline="").read() == "name,phone\r\n"
