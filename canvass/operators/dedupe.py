@@ -58,7 +58,7 @@ def link_listings(leads: DataFrame, radius_m: float = 50.0) -> DataFrame:
     return phone_edges.unionByName(near).where(F.col("src") != F.col("dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -66,14 +66,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     label. Rounds are distributed joins and aggregations; each round's labels
     are checkpointed to the shared checkpoint folder, which cuts the lineage
     and lets a lost executor's work be re-read instead of recomputed.
-    Returns ``node, component``.
+    Rounds continue until no label changes (pointer jumping halves label
+    chains each round, so few rounds are needed). Returns ``node, component``.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    both = durable(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
         .select(F.col("src").alias("node"), "label")
     labels = durable(labels)
-    for _ in range(max_rounds):
+    for _ in range(max_rounds + 1):
         neighbour = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
                      .groupBy("src").agg(F.min("label").alias("_nl")))
         stepped = (labels.join(neighbour.withColumnRenamed("src", "node"), "node", "left")
@@ -88,8 +89,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def duplicate_listing_clusters(leads: DataFrame, radius_m: float = 50.0) -> DataFrame:
