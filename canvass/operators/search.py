@@ -144,35 +144,31 @@ def unreached_places(places: DataFrame, cells: DataFrame, listing: DataFrame,
 
 def cap_saturation(listing: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
     """Per (cell, type) with a JSON-array file: files, files at the cap, the
-    largest reply and distinct places returned."""
-    summary = A.file_summary(listing).where(F.col("state") != A.BAD)
-    per_search = summary.groupBy("cell_id", "business_type").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("n_docs") == cap).alias("saturated_files"),
+    largest reply and distinct places returned.
+
+    Bodies are parsed once; file counts come from each file's first row and
+    distinct places from the element rows, in one aggregation."""
+    rows = A.parsed_once(listing).where(F.col("state") != A.BAD)
+    first = F.col("first_row")
+    return rows.groupBy("cell_id", "business_type").agg(
+        F.count_if(first).alias("files"),
+        F.count_if(first & (F.col("n_docs") == cap)).alias("saturated_files"),
         F.max("n_docs").cast("int").alias("max_results"),
-    )
-    places = (A.documents(listing).where(F.col("place_id").isNotNull())
-              .groupBy("cell_id", "business_type")
-              .agg(F.count_distinct("place_id").alias("distinct_places")))
-    return per_search.join(places, ["cell_id", "business_type"], "left").select(
-        "cell_id", "business_type", "files", "saturated_files", "max_results",
-        F.coalesce(F.col("distinct_places"), F.lit(0)).alias("distinct_places"))
+        F.count_distinct("place_id").alias("distinct_places"))
 
 
 def search_yield(listing: DataFrame) -> DataFrame:
     """Per business type of the files: files by state, documents, distinct places
     and the share of documents that repeat an already returned place."""
-    per_type = A.file_summary(listing).groupBy("business_type").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("state") == A.BAD).alias("bad_files"),
-        F.count_if(F.col("state") == A.EMPTY).alias("empty_files"),
-        F.coalesce(F.sum("n_docs"), F.lit(0)).cast("bigint").alias("documents"),
-    )
-    places = (A.documents(listing).where(F.col("place_id").isNotNull())
-              .groupBy("business_type").agg(F.count_distinct("place_id").alias("distinct_places")))
-    joined = per_type.join(places, "business_type", "left").withColumn(
-        "distinct_places", F.coalesce(F.col("distinct_places"), F.lit(0)))
-    return joined.select(
+    rows = A.parsed_once(listing)
+    first = F.col("first_row")
+    g = rows.groupBy("business_type").agg(
+        F.count_if(first).alias("files"),
+        F.count_if(first & (F.col("state") == A.BAD)).alias("bad_files"),
+        F.count_if(first & (F.col("state") == A.EMPTY)).alias("empty_files"),
+        F.count(F.col("position")).alias("documents"),
+        F.count_distinct("place_id").alias("distinct_places"))
+    return g.select(
         "business_type", "files", "bad_files", "empty_files", "documents", "distinct_places",
         ratio_half_up(F.col("documents") - F.col("distinct_places"), F.col("documents"))
         .alias("repeat_pct"))
@@ -213,22 +209,21 @@ def archive_run_summary(listing: DataFrame) -> DataFrame:
     archive shows for the first time in that run (by the earliest written
     file holding them, ties to the smallest path)."""
     run_id = F.regexp_extract(F.col("path"), r"^raw/[^/]+/([^/]+)/", 1)
-    files = A.file_summary(listing).withColumn("run_id", run_id)
-    per_run = files.groupBy("run_date", "run_id").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_distinct("cell_id").alias("cells"),
-        F.count_distinct("business_type").alias("business_types"),
-        F.count_if(F.col("state") == A.EMPTY).alias("empty_files"),
-        F.count_if(F.col("state") == A.BAD).alias("bad_files"),
-        F.coalesce(F.sum("n_docs"), F.lit(0)).cast("bigint").alias("documents"))
-    docs = (A.documents(listing).where(F.col("place_id").isNotNull())
-            .withColumn("run_id", run_id))
-    places = docs.groupBy("run_date", "run_id").agg(F.count_distinct("place_id").alias("distinct_places"))
-    first = docs.groupBy("place_id").agg(
-        F.min(F.struct("written_at", "path", "run_date", "run_id")).alias("_f"))
-    new = first.groupBy(F.col("_f.run_date").alias("run_date"), F.col("_f.run_id").alias("run_id")) \
+    rows = A.parsed_once(listing).withColumn("run_id", run_id)
+    first = F.col("first_row")
+    per_run = rows.groupBy("run_date", "run_id").agg(
+        F.count_if(first).alias("files"),
+        F.count_distinct(F.when(first, F.col("cell_id"))).alias("cells"),
+        F.count_distinct(F.when(first, F.col("business_type"))).alias("business_types"),
+        F.count_if(first & (F.col("state") == A.EMPTY)).alias("empty_files"),
+        F.count_if(first & (F.col("state") == A.BAD)).alias("bad_files"),
+        F.count(F.col("position")).alias("documents"),
+        F.count_distinct("place_id").alias("distinct_places"))
+    firsts = (rows.where(F.col("place_id").isNotNull()).groupBy("place_id")
+              .agg(F.min(F.struct("written_at", "path", "run_date", "run_id")).alias("_f")))
+    new = firsts.groupBy(F.col("_f.run_date").alias("run_date"), F.col("_f.run_id").alias("run_id")) \
         .agg(F.count(F.lit(1)).alias("new_places"))
-    return (per_run.join(places, ["run_date", "run_id"], "left").join(new, ["run_date", "run_id"], "left")
+    return (per_run.join(new, ["run_date", "run_id"], "left")
             .select("run_date", "run_id", "files", "cells", "business_types", "empty_files", "bad_files",
-                    "documents", F.coalesce("distinct_places", F.lit(0)).alias("distinct_places"),
+                    "documents", "distinct_places",
                     F.coalesce("new_places", F.lit(0)).alias("new_places")))

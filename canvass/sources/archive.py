@@ -120,6 +120,16 @@ def parse_files(listing: DataFrame, extra_fields: tuple[str, ...] = (), keep_tex
     return shaped.select(*[c for c in shaped.columns if c != "doc"], *fields)
 
 
+def parsed_once(listing: DataFrame) -> DataFrame:
+    """:func:`parse_files` rows once per (path, position): one shuffle of
+    extracted fields, after which file-level and document-level aggregates
+    can be taken together. A file's first row (``position`` 0, or NULL for
+    a file without elements) carries its state and element count."""
+    parsed = parse_files(listing)
+    return parsed.dropDuplicates(["path", "position"]).withColumn(
+        "first_row", F.col("position").isNull() | (F.col("position") == 0))
+
+
 def summary_of(parsed: DataFrame) -> DataFrame:
     """File summary (as :func:`file_summary`) from :func:`parse_files` rows."""
     first_rows = parsed.where(F.col("position").isNull() | (F.col("position") == 0))
