@@ -129,3 +129,55 @@ def test_export_without_partitions_writes_header(spark, tmp_path):
     df = spark.createDataFrame(spark.sparkContext.emptyRDD(), "name string, phone string")
     path = export_csv(df, str(tmp_path), dt.date(2027, 1, 3))
     assert open(path.replace("file:", ""), encoding="utf-8", newline="").read() == "name,phone\r\n"
+
+
+def test_load_volume_anomaly_matches_python(spark):
+    import statistics
+    from canvass.operators import anomaly
+    # Made-up daily load sizes with one spike and, later, one drop.
+    sizes = [100, 104, 98, 101, 99, 103, 97, 102, 400, 100, 99, 5, 101]
+    days = [dt.datetime(2026, 1, 1) + dt.timedelta(days=i) for i in range(len(sizes))]
+    vols = spark.createDataFrame(list(zip(days, sizes)), "ingested_at timestamp_ntz, rows bigint")
+    got = {r["ingested_at"]: r for r in anomaly.score_loads(vols, history=28, min_history=5).collect()}
+    for i, day in enumerate(days):
+        prev = sizes[max(0, i - 28):i]
+        score = None
+        if prev:
+            med = statistics.median(prev)
+            mad = statistics.median([abs(x - med) for x in prev])
+            assert got[day]["baseline_median"] == med and got[day]["baseline_mad"] == mad
+            score = 0.6745 * (sizes[i] - med) / mad if mad > 0 else None
+        r = got[day]
+        assert (r["score"] is None) == (score is None) and (score is None or abs(r["score"] - score) < 1e-9)
+        flag = "normal"
+        if score is not None and len(prev) >= 5 and abs(score) >= 3.5:
+            flag = "spike" if score > 0 else "drop"
+        assert r["flag"] == flag
+    assert got[days[8]]["flag"] == "spike" and got[days[11]]["flag"] == "drop"
+    assert [d for d in days if got[d]["flag"] != "normal"] == [days[8], days[11]]
+
+
+def test_answers_from_places_round_trip(spark, tmp_path):
+    places = [(f"p{i}", "Place %d" % i, "restaurant" if i % 3 else "hostel", 17.0 + i * 0.0004, 78.0,
+               i, "OPERATIONAL") for i in range(30)]
+    pl = spark.createDataFrame(places, "place_id string, name string, business_type string, latitude double, "
+                                       "longitude double, review_count bigint, business_status string") \
+        .withColumn("address", F.lit(None).cast("string")).withColumn("phone", F.lit(None).cast("string")) \
+        .withColumn("rating", F.lit(4.0)).withColumn("website", F.lit(None).cast("string")) \
+        .withColumn("google_maps_url", F.lit(None).cast("string"))
+    req = spark.createDataFrame([("c1", 17.002, 78.0, "restaurant"), ("c1", 17.002, 78.0, "hostel"),
+                                 ("c9", 18.0, 79.0, "hostel")],
+                                "cell_id string, lat double, lng double, business_type string")
+    replies = crawl.answer_from_places(req, pl)
+    folder = crawl.write_replies(replies, str(tmp_path), "2027-01-01", "replay")
+    back = {(r["cell_id"], r["business_type"]): json.loads(r["body"]) for r in crawl.read_replies(spark, folder).collect()}
+    want = {}
+    for r in search.nearby_search(req, pl).collect():
+        want.setdefault((r["cell_id"], r["business_type"]), []).append((r["rank"], r["place_id"]))
+    assert back[("c9", "hostel")] == []
+    for key, ranked in want.items():
+        docs = back[key]
+        assert [d["id"] for d in docs] == [p for _, p in sorted(ranked)]
+        assert all(d["_h3_index"] == key[0] and d["_business_type"] == key[1] and d["_search_lat"] == 17.002
+                   for d in docs)
+    assert len(back[("c1", "restaurant")]) == 20
