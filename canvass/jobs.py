@@ -425,3 +425,7 @@ def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.tier_mix_by_type(_leads(spark, data_dir))
+
+
+def tier_thresholds_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.tier_thresholds_by_type(_leads(spark, data_dir))

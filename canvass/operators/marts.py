@@ -166,3 +166,23 @@ def tier_mix_by_type(leads: DataFrame) -> DataFrame:
         F.count_if(F.col("has_phone")).alias("callable"))
     return g.select("business_type", "leads", "high", "medium", "low", "callable",
                     ratio_half_up(F.col("callable"), F.col("leads")).alias("callable_pct"))
+
+
+def tier_thresholds_by_type(leads: DataFrame, percentiles=PERCENTILES) -> DataFrame:
+    """Exact rating and review-count percentiles per business type (NULL a value),
+    for setting tier thresholds per type. Same definition as
+    :func:`tier_calibration`, one row per type and percentile."""
+    ps = [float(p) for p in percentiles]
+    arr = F.array(*[F.lit(p) for p in ps])
+    g = leads.groupBy("business_type").agg(
+        F.percentile(F.col("rating"), arr).alias("_r"),
+        F.percentile(F.col("review_count").cast("double"), arr).alias("_c"),
+        F.count("rating").alias("n_rating"),
+        F.count("review_count").alias("n_reviews"))
+    exploded = g.select("business_type", F.posexplode(arr).alias("_i", "p"), "_r", "_c",
+                        "n_rating", "n_reviews")
+    return exploded.select(
+        "business_type", "p",
+        F.when(F.col("n_rating") > 0, F.col("_r")[F.col("_i")]).cast("double").alias("rating_pct"),
+        F.when(F.col("n_reviews") > 0, F.col("_c")[F.col("_i")]).cast("double").alias("reviews_pct"),
+        "n_rating", "n_reviews")
