@@ -158,8 +158,9 @@ def test_load_volume_anomaly_matches_python(spark):
 
 
 def test_answers_from_places_round_trip(spark, tmp_path):
-    places = [(f"p{i}", "Place %d" % i, "restaurant" if i % 3 else "hostel", 17.0 + i * 0.0004, 78.0,
-               i, "OPERATIONAL") for i in range(30)]
+    # Made-up places 11 m apart: 30 restaurants and 15 hostels within 500 m of c1.
+    places = [(f"p{i}", "Place %d" % i, "restaurant" if i % 3 else "hostel", 17.0 + i * 0.0001, 78.0,
+               i, "OPERATIONAL") for i in range(45)]
     pl = spark.createDataFrame(places, "place_id string, name string, business_type string, latitude double, "
                                        "longitude double, review_count bigint, business_status string") \
         .withColumn("address", F.lit(None).cast("string")).withColumn("phone", F.lit(None).cast("string")) \
@@ -180,4 +181,4 @@ def test_answers_from_places_round_trip(spark, tmp_path):
         assert [d["id"] for d in docs] == [p for _, p in sorted(ranked)]
         assert all(d["_h3_index"] == key[0] and d["_business_type"] == key[1] and d["_search_lat"] == 17.002
                    for d in docs)
-    assert len(back[("c1", "restaurant")]) == 20
+    assert len(back[("c1", "restaurant")]) == 20 and len(back[("c1", "hostel")]) == 15
