@@ -6,8 +6,8 @@
 checkpoints) write below the session's checkpoint folder
 (:func:`canvass.session.checkpoint_root`).
 
-Fixed parameters used by the jobs (a deployment passes its own to the
-underlying operators):
+The clock and report parameters below are fixed so results are
+reproducible; a deployment passes its own to the underlying operators.
 """
 
 from __future__ import annotations
