@@ -29,6 +29,7 @@ from canvass.operators import search
 from canvass.operators import staging as S
 from canvass.plans.ingest import ArchiveLoader
 from canvass.plans.publish import publish_layers
+from canvass.session import durable
 from canvass.sources.export import export_csv
 from canvass.sources.snapshots import SnapshotTable
 
@@ -53,10 +54,8 @@ def run_daily(cells: DataFrame, listing: DataFrame, root: str, now: dt.datetime,
               date: dt.date) -> DailyRun:
     spark = cells.sparkSession
     root = root.rstrip("/")
-    plan = search.plan_crawl(cells, listing)
-    plans = SnapshotTable(spark, f"{root}/crawl_plan")
-    plans.write(plan)
-    pending = plans.read().count()
+    plan = durable(search.plan_crawl(cells, listing))
+    pending = plan.count()
     loader = ArchiveLoader(spark, f"{root}/raw")
     report = loader.load(listing, now)
     run = DailyRun("running", pending, report.new_files)
@@ -64,6 +63,8 @@ def run_daily(cells: DataFrame, listing: DataFrame, root: str, now: dt.datetime,
     if pending == 0 and not report.changed:
         run.status, run.calls = "no new data", empty
         return run
+    if pending:
+        SnapshotTable(spark, f"{root}/crawl_plan").write(plan)
     raw = loader.places().select("raw_data", "ingested_at")
     gates = [("raw", lambda: Q.validate_raw(raw, now))]
     staged_with_raw = S.stage_with_raw(raw)

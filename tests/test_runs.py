@@ -129,3 +129,18 @@ def test_first_sightings_survive_restart(spark, tmp_path):
     batch = docs.groupBy("place_id").agg(F.min(F.struct("written_at", "path", "position")).alias("f"))
     expected = {(r["place_id"], r["f"]["written_at"], r["f"]["path"]) for r in batch.collect()}
     assert {(r["place_id"], r["first_seen_at"], r["first_path"]) for r in got.collect()} == expected
+
+
+def test_quiet_rerun_writes_nothing(spark, tmp_path):
+    import os
+    cells = spark.createDataFrame([("c1", 17.0, 78.0)], "cell_id string, lat double, lng double")
+    arc = _clean_archive(spark)
+    run_daily(cells, arc, str(tmp_path), NOW, dt.date(2026, 5, 2))
+
+    def snapshot():
+        return sorted(os.path.relpath(os.path.join(d, f), tmp_path)
+                      for d, _, files in os.walk(tmp_path) for f in files)
+
+    before = snapshot()
+    again = run_daily(cells, arc, str(tmp_path), NOW + dt.timedelta(days=1), dt.date(2026, 5, 3))
+    assert again.status == "no new data" and snapshot() == before
