@@ -22,6 +22,19 @@ from canvass.functions.numeric import hours_between
 from canvass.sources import archive as A
 
 
+def archive_folder_stream(spark, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of listing rows over archive files landing in ``folder``
+    (``raw/{run_date}/{run_id}/{cell}/{type}.json``), each file read whole."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.text(folder, wholetext=True).select(
+        "value", F.col("_metadata.file_path").alias("full_path"),
+        F.col("_metadata.file_modification_time").alias("mtime"),
+        F.col("_metadata.file_size").alias("file_size"))
+    return A.archive_listing_of(files)
+
+
 def _late(run_date, written_at):
     next_day = F.date_add(run_date, 1).cast("timestamp_ntz")
     return written_at >= next_day

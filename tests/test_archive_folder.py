@@ -55,3 +55,23 @@ def test_follow_archive_loads_each_file_once(spark, tmp_path):
     assert places == {"p1": "raw/2026-05-01/run1/c1/restaurant.json",
                       "p2": "raw/2026-05-03/run2/c2/restaurant.json",
                       "p3": "raw/2026-05-03/run2/c2/restaurant.json"}
+
+
+def test_streams_run_over_an_archive_folder(spark, tmp_path):
+    from canvass.streaming import archive_stream as AS
+    from canvass.streaming import runner
+
+    for rel, docs in {"raw/2026-05-01/run1/c1/restaurant.json": [doc(pid="p1"), doc(pid="p2")],
+                      "raw/2026-05-01/run1/c1/hostel.json": [],
+                      "raw/2026-05-02/run2/c2/restaurant.json": [doc(pid="p2")]}.items():
+        path = tmp_path / "arch" / rel
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text(json.dumps(docs), encoding="utf-8")
+    stream = AS.archive_folder_stream(spark, str(tmp_path / "arch"), files_per_trigger=1)
+    counts = AS.arrival_counts(AS.file_facts(stream))
+    runner.upsert_epochs(counts, str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    log = runner.read_epochs(spark, str(tmp_path / "sink"), counts.schema)
+    got = {(str(r["run_date"]), r["business_type"]): (r["files"], r["empty_files"], r["documents"])
+           for r in runner.latest_rows(log, ["run_date", "business_type"]).collect()}
+    assert got == {("2026-05-01", "restaurant"): (1, 0, 2), ("2026-05-01", "hostel"): (1, 1, 0),
+                   ("2026-05-02", "restaurant"): (1, 0, 1)}
