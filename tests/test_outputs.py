@@ -21,6 +21,7 @@ CALL_SCHEMA = ("rank bigint, name string, area string, city string, business_typ
 
 
 def test_csv_round_trip_and_replace(spark, tmp_path):
+    # Made-up call-list rows with quotes, commas, line breaks, padding and Telugu text.
     rows = [
         (1, 'Rao\'s "Best", Café', "Ameerpet", "Hyderabad", "restaurant", "+919000000001", 4.5, 10, "HIGH", None, "u1"),
         (2, "  padded  ", "", "Line\nbreak", "hostel", "+919000000002", None, None, "LOW", "", "u2"),
