@@ -75,3 +75,28 @@ def test_streams_run_over_an_archive_folder(spark, tmp_path):
            for r in runner.latest_rows(log, ["run_date", "business_type"]).collect()}
     assert got == {("2026-05-01", "restaurant"): (1, 0, 2), ("2026-05-01", "hostel"): (1, 1, 0),
                    ("2026-05-02", "restaurant"): (1, 0, 1)}
+
+
+def test_follow_archive_recovers_from_a_failed_batch(spark, tmp_path, monkeypatch):
+    import datetime as dt
+    import pytest
+    from canvass.plans import ingest
+
+    for i in range(3):
+        path = tmp_path / "arch" / f"raw/2026-05-0{i + 1}/run{i}/c{i}/restaurant.json"
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text(json.dumps([doc(pid=f"p{i}")]), encoding="utf-8")
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    real_load = ingest.ArchiveLoader.load
+
+    def failing_load(self, listing, now):
+        raise RuntimeError("simulated failure while loading")
+
+    monkeypatch.setattr(ingest.ArchiveLoader, "load", failing_load)
+    with pytest.raises(Exception):
+        ingest.follow_archive(spark, str(tmp_path / "arch"), state, ckpt, dt.datetime(2026, 5, 4))
+    monkeypatch.setattr(ingest.ArchiveLoader, "load", real_load)
+    reports = ingest.follow_archive(spark, str(tmp_path / "arch"), state, ckpt, dt.datetime(2026, 5, 5))
+    assert sum(r.new_files for r in reports) == 3
+    places = ingest.ArchiveLoader(spark, state).places()
+    assert sorted(r["place_id"] for r in places.collect()) == ["p0", "p1", "p2"]
