@@ -1,19 +1,17 @@
 import os
-import tempfile
 
 import pytest
 
-from canvass.session import build_session
+from canvass.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="canvass-tests-")
     session = build_session("local[4]", "canvass-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": os.path.join(work, "checkpoints"),
         "spark.driver.memory": "4g",
     })
+    checkpoint_root(session)  # the configured folder, or a fresh one when none is set
     yield session
     session.stop()
 
