@@ -5,9 +5,12 @@ business_type, run_date, written_at, size_bytes, body``), for example from
 :func:`canvass.sources.archive.read_archive_folder` used as a stream, or a
 listing table replayed in ``written_at`` order.
 
+* :func:`archive_folder_stream` reads the files themselves as they land.
 * :func:`file_facts` turns each arriving file into one fact row (state,
   document count, lateness) and drops repeated listings of a path with
   watermarked state, so state is released once files are old enough.
+* :func:`arrival_counts` over the facts is a stateful aggregation per run
+  day and business type (late files update their own run day).
 * :func:`first_sightings` keeps per-place state: the earliest file that
   showed each place.
 """
