@@ -27,6 +27,14 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("prelude_"))
 
 
+def _prelude(use: str) -> list[str]:
+    if use == "raw_leads":
+        # The lead chain over the raw place table loaded from the archive.
+        leads = _read("prelude_leads.sql").replace("FROM landed_places", "FROM raw_places")
+        return [_read("prelude_archive.sql"), _read("prelude_raw_places.sql"), leads]
+    return [_read(f) for f in _PRELUDES[use]]
+
+
 def reference_sql(name: str) -> str:
     """The complete statement for query ``name``."""
     body = _read(f"{name}.sql")
@@ -36,5 +44,5 @@ def reference_sql(name: str) -> str:
         uses = [u.strip() for u in first[len("-- uses:"):].split(",") if u.strip()]
     if not uses:
         return body
-    ctes = ",\n".join(_read(f).strip().rstrip(",") for u in uses for f in _PRELUDES[u])
+    ctes = ",\n".join(part.strip().rstrip(",") for u in uses for part in _prelude(u))
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS q"
