@@ -108,3 +108,15 @@ def _places_of_whole(spark, arc, tmp_path):
     ref = ArchiveLoader(spark, str(tmp_path / "ref"))
     ref.load(arc, T0)
     return _places(ref)
+
+
+def test_loader_gives_the_same_table_without_broadcast(spark, tmp_path, monkeypatch):
+    from canvass.plans import ingest
+    arc = _archive(spark)
+    small = ArchiveLoader(spark, str(tmp_path / "broadcast"))
+    small.load(arc, T0)
+    monkeypatch.setattr(ingest, "BROADCAST_PATHS", 0)
+    shuffled = ArchiveLoader(spark, str(tmp_path / "shuffled"))
+    shuffled.load(arc, T0)
+    assert _places(small) == _places(shuffled)
+    assert _rows(small.files(), ["path", "state", "n_docs"]) == _rows(shuffled.files(), ["path", "state", "n_docs"])
