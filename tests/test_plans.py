@@ -42,3 +42,10 @@ def test_only_remote_fetch_runs_python(spark, sf_dir):
     for name in ["build_leads", "nearby_search", "cover_polygon", "leads_by_area", "read_archive"]:
         text = _plan(getattr(jobs, name)(spark, sf_dir))
         assert "Python" not in text and "ArrowEval" not in text, name
+
+
+def test_top_leads_per_area_limits_each_group_before_the_shuffle(spark, sf_dir):
+    lines = _formatted(jobs.top_leads_per_area(spark, sf_dir)).splitlines()
+    tree = [line for line in lines if "WindowGroupLimit" in line or "Exchange" in line]
+    limits = [i for i, line in enumerate(tree) if "WindowGroupLimit" in line]
+    assert len(limits) >= 2 and any("Exchange" in line for line in tree[limits[0]:limits[-1]])
