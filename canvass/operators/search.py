@@ -106,17 +106,19 @@ def nearby_search(requests: DataFrame, places: DataFrame, radius_m: float = SEAR
     pl = places.select("place_id", "business_type", "latitude", "longitude", "review_count")
     matches = radius_join(pl, req, radius_m, ("latitude", "longitude"), ("c_lat", "c_lng"),
                           on=["business_type"])
-    w = Window.partitionBy("cell_id", "business_type")
     if rank_by == "distance":
         order = [F.col("distance_m").asc(), F.col("place_id").asc()]
     else:
         order = [F.col("review_count").desc_nulls_last(), F.col("place_id").asc()]
-    ranked = matches.select(
-        "cell_id", "business_type", "place_id", "distance_m",
-        F.row_number().over(w.orderBy(*order)).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(w).alias("match_count"),
-    )
-    return ranked.where(F.col("rank") <= k).select(
+    # A rank-limited window keeps at most k rows per request on every task
+    # before the shuffle, and the uncapped count is a partial aggregate, so a
+    # dense request never moves all of its matches into one task.
+    w = Window.partitionBy("cell_id", "business_type").orderBy(*order)
+    top = (matches.select("cell_id", "business_type", "place_id", "distance_m", "review_count",
+                          F.row_number().over(w).cast("int").alias("rank"))
+           .where(F.col("rank") <= k))
+    counts = matches.groupBy("cell_id", "business_type").agg(F.count(F.lit(1)).alias("match_count"))
+    return top.join(counts, ["cell_id", "business_type"]).select(
         "cell_id", "business_type", "place_id", "rank", "distance_m", "match_count")
 
 

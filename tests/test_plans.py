@@ -49,3 +49,8 @@ def test_top_leads_per_area_limits_each_group_before_the_shuffle(spark, sf_dir):
     tree = [line for line in lines if "WindowGroupLimit" in line or "Exchange" in line]
     limits = [i for i, line in enumerate(tree) if "WindowGroupLimit" in line]
     assert len(limits) >= 2 and any("Exchange" in line for line in tree[limits[0]:limits[-1]])
+
+
+def test_nearby_search_limits_each_request_before_the_shuffle(spark, sf_dir):
+    text = _formatted(jobs.nearby_search(spark, sf_dir))
+    assert text.count("WindowGroupLimit") >= 2
