@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from canvass.llm.arrow import slices, texts
 from canvass.llm.vocabulary import SPACE, Vocabulary, load_vocabulary
@@ -162,7 +163,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
                                              names=[*batch.schema.names, "ids"])
 
     kept = docs.drop("ids")
-    return kept.mapInArrow(run, kept.schema.add("ids", "array<int>"))
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def decode_documents(encoded: DataFrame, model_file: str | None = None,
@@ -182,7 +183,7 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None,
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())],
                                              names=[*batch.schema.names, into])
 
-    return kept.mapInArrow(run, kept.schema.add(into, "string"))
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField(into, StringType())]))
 
 
 def encoded_corpus(docs: DataFrame) -> DataFrame:
