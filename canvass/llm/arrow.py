@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 #: Texts turned into Python objects at a time; bounds a worker's memory.
@@ -37,3 +38,18 @@ def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Record
     columns = [values if field.name == name else column
                for field, column in zip(batch.schema, batch.columns)]
     return pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+
+class _Numbers(dict):
+    def __missing__(self, item):
+        self[item] = number = len(self)
+        return number
+
+
+def numbered(items: list[str]) -> tuple[np.ndarray, list[str]]:
+    """A number for each item, equal for equal ones, and the distinct items in
+    order of their numbers. Unlike pandas it tells apart strings that differ
+    only after a null character."""
+    numbers = _Numbers()
+    codes = np.fromiter(map(numbers.__getitem__, items), np.int64, len(items))
+    return codes, list(numbers)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm.arrow import slices, texts
+from canvass.llm.arrow import numbered, slices, texts
 from canvass.llm.vocabulary import SPACE, load_vocabulary
 from canvass.session import table_path
 
@@ -192,8 +192,8 @@ def predictor(model: LanguageModel | None):
             return best, score
         found = [WORDS.findall(t.lower()) for t in batch]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        codes, words = pd.factorize(np.array([w for ws in found for w in ws], dtype=object))
-        if not len(words):
+        codes, words = numbered([w for ws in found for w in ws])
+        if not words:
             return best, score
         if len(memo) > MEMO_WORDS:
             memo.clear()

@@ -136,35 +136,45 @@ def fit_rates(documents: DataFrame, shares: list[float], tokens: float | None =
     """Add ``rate`` to ``(n_tokens, posteriors)`` so that domains match their shares.
 
     ``tokens`` is the wanted size of the mix, by default that of the input.
-    Domains count in proportion to the inverse of their joint spread, which
-    makes steps of length one safe. The state between rounds is one small
-    vector per step, whatever the number of documents. If the targets are out
-    of reach, the rates come as close as least squares allow.
+    Each round moves the rates along the gradient, scaled by the spread of the
+    documents whose rate is not cut off at 0. A step that does not help is
+    halved. The state between rounds is one small vector per step, whatever the
+    number of documents. If the targets are out of reach, the rates come as
+    close as least squares allow.
     """
     size = len(shares)
-
-    def gathered(weight: Column) -> np.ndarray:
-        p = F.col("posteriors")
-        row = documents.agg(*(F.sum(weight * p[d]) for d in range(size))).first()
-        return np.array([v or 0.0 for v in row])
-
     p, n = F.col("posteriors"), F.col("n_tokens")
-    row = documents.agg(*(F.sum(n * p[i] * p[j]) for i in range(size) for j in range(size))).first()
-    spread = np.array([v or 0.0 for v in row]).reshape(size, size)
-    if not spread.any():
+
+    def measure(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens per domain, and the joint spread of documents in use."""
+        used = documents.select("posteriors", "n_tokens", rate.alias("rate"))
+        inside = F.when(F.col("rate") > 0, n).otherwise(0)
+        row = used.agg(*(F.sum(n * F.col("rate") * p[d]) for d in range(size)),
+                       *(F.sum(inside * p[i] * p[j]) for i in range(size) for j in range(size))).first()
+        sums = np.array([v or 0.0 for v in row])
+        return sums[:size], sums[size:].reshape(size, size)
+
+    reached, spread = measure(F.lit(1.0))
+    if not reached.any():
         return documents.withColumn("rate", F.lit(1.0))
-    weights = np.linalg.pinv(spread, rcond=1e-9, hermitian=True)
-    total = tokens or float(gathered(n).sum())
+    total = tokens or float(reached.sum())
     wanted = np.array(shares) / sum(shares) * total
     steps: list[np.ndarray] = []
-    before = np.inf
-    while len(steps) < MAX_ROUNDS:
-        missing = wanted - gathered(n * rate_of(steps))
-        loss = missing @ weights @ missing
-        if np.abs(missing).max() <= TOLERANCE * total or loss > (1 - TOLERANCE) * before:
+    loss, least = float(np.square(wanted - reached).sum()), (TOLERANCE * total)**2
+    step = np.linalg.pinv(spread, rcond=1e-9, hermitian=True) @ (wanted - reached)
+    for _ in range(MAX_ROUNDS):
+        if loss <= least or not np.abs(step).max() > TOLERANCE:
+            break
+        reached, spread = measure(rate_of([*steps, step]))
+        now = float(np.square(wanted - reached).sum())
+        if now >= loss:
+            step = step / 2
+            continue
+        steps.append(step)
+        gained, loss = 1 - now / loss, now
+        if gained < TOLERANCE:
             break
-        before = loss
-        steps.append(weights @ missing)
+        step = np.linalg.pinv(spread, rcond=1e-9, hermitian=True) @ (wanted - reached)
     return documents.withColumn("rate", rate_of(steps))
 
 

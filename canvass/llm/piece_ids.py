@@ -17,20 +17,20 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from canvass.llm.arrow import slices, texts
+from canvass.llm.arrow import numbered, slices, texts
 from canvass.llm.vocabulary import SPACE, Vocabulary, load_vocabulary
 from canvass.session import table_path
 
-MEMO_UNITS = 400_000  # words whose ids a task remembers
-MEMO_PAIRS = 1_000_000
-#: Paths always meet before a run of spaces and around a line feed.
-UNITS = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
+MEMO_UNITS = 200_000  # words whose ids a task remembers
+MEMO_PAIRS = 300_000
+#: If no piece joins letters or digits with other characters, all paths meet
+#: between these, and before spaces.
+UNITS = re.compile(rf"{SPACE}*(?:[^\W_²]+|(?:[^\w{SPACE}]|[_²])+)|{SPACE}+")
 
 
 class Encoder:
@@ -42,7 +42,7 @@ class Encoder:
         self.longest = max(map(len, self.ids))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.units: dict[str, list[int]] = {}
-        self.splits = not any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.ids)
+        self.splits = all(map(UNITS.fullmatch, self.ids))
 
     def merged(self, letters: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals."""
@@ -108,7 +108,7 @@ class Encoder:
         marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in batch]
         cut = [UNITS.findall(m) if self.splits else [m] * bool(m) for m in marked]
         sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-        codes, units = pd.factorize(np.array([u for us in cut for u in us], dtype=object))
+        codes, units = numbered([u for us in cut for u in us])
         if len(self.units) > MEMO_UNITS:
             self.units.clear()
         for unit in units:
@@ -186,13 +186,28 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None,
     return kept.mapInArrow(run, StructType([*kept.schema, StructField(into, StringType())]))
 
 
-def encoded_corpus(docs: DataFrame) -> DataFrame:
+def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``doc_id``, ``ids``, ``n_ids``, and ``decoded``: the text read back from the ids."""
-    encoded = encode_documents(docs.select("doc_id", "text")).drop("text")
-    return decode_documents(encoded, into="decoded").select(
-        "doc_id", "ids", F.size("ids").alias("n_ids"), "decoded")
+    pickled = pickle.dumps(load_vocabulary(model_file))
+
+    def run(batches):
+        encoder, decoder = encoder_of(pickled), Decoder(pickle.loads(pickled))
+        for batch in slices(batches):
+            ids, counts = encoder.encode(texts(batch))
+            null = batch.column("text").is_null()
+            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            decoded = [decoder.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=null),
+                 pa.array(counts.astype(np.int32), mask=np.array(null)),
+                 pa.array(decoded, pa.string(), mask=np.array(null))],
+                names=["doc_id", "ids", "n_ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id bigint, ids array<int>, n_ids int, decoded string")
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as ids."""
-    return encoded_corpus(spark.read.parquet(table_path(data_dir, "documents")))
+    return encode_and_decode(spark.read.parquet(table_path(data_dir, "documents")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from canvass.llm.arrow import numbered
+
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -12,8 +14,10 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, lower-cased, and the number of words in each text."""
     words = [t.lower().split() for t in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    flat = np.array([w for ws in words for w in ws], dtype=object)
-    return pd.util.hash_array(flat) if len(flat) else np.zeros(0, np.uint64), sizes
+    codes, distinct = numbered([w for ws in words for w in ws])
+    if not distinct:
+        return np.zeros(0, np.uint64), sizes
+    return pd.util.hash_array(np.array(distinct, dtype=object), categorize=False)[codes], sizes
 
 
 def word_ngrams(texts: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
