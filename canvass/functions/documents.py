@@ -46,7 +46,18 @@ def doc_field(doc: Column, name: str, strict: bool = False) -> Column:
 def json_array(text: Column | str) -> Column:
     """The elements of a JSON array as ``array<variant>``.
 
-    NULL when the text is not valid JSON or its top level is not an array
-    (a truncated body, an object, a scalar or the empty string).
+    NULL when the text is not exactly one JSON array: a truncated body, an
+    object, a scalar, the empty string, or an array with more text after it.
+    The parser ignores what follows a complete value, so the text is parsed
+    inside an array of its own that must end right after it.
     """
-    return F.try_variant_get(parse_document(text), "$", "array<variant>")
+    column = F.col(text) if isinstance(text, str) else text
+    framed = parse_document(F.concat(F.lit("["), column, F.lit(',"#end"]')))
+
+    def elements(doc: Column) -> Column:
+        alone = (F.try_variant_get(doc, "$[1]", "string") == "#end") \
+            & F.try_variant_get(doc, "$[2]", "string").isNull()
+        return F.when(alone, F.try_variant_get(doc, "$[0]", "array<variant>"))
+
+    # The lambda makes Spark parse each text once.
+    return F.get(F.transform(F.array(framed), elements), F.lit(0))

@@ -18,7 +18,7 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int = 100,
     num = F.lit(2 * scale * factor).cast("decimal(38,0)") * numerator.cast("decimal(38,0)") \
         + denominator.cast("decimal(38,0)")
     den = F.lit(2).cast("decimal(38,0)") * denominator.cast("decimal(38,0)")
-    q = F.when(denominator > 0, F.floor(num / den))
+    q = F.when(denominator > 0, F.call_function("div", num, den))
     return (q.cast("double") / F.lit(float(factor))).cast("double")
 
 
@@ -39,7 +39,7 @@ def mean_half_up(total: Column, count: Column, unit: int = 1, places: int = 0) -
     num = F.lit(2 * factor).cast("decimal(38,0)") * total.cast("decimal(38,0)") \
         + F.lit(unit).cast("decimal(38,0)") * count.cast("decimal(38,0)")
     den = F.lit(2 * unit).cast("decimal(38,0)") * count.cast("decimal(38,0)")
-    q = F.when(count > 0, F.floor(num / den))
+    q = F.when(count > 0, F.call_function("div", num, den))
     return (q.cast("double") / F.lit(float(factor))).cast("double")
 
 

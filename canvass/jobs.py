@@ -30,7 +30,7 @@ from canvass.plans import crawl
 from canvass.plans.daily import run_daily
 from canvass.plans.ingest import ArchiveLoader
 from canvass.plans.publish import publish_layers as publish
-from canvass.session import checkpoint_root, durable, work_dir
+from canvass.session import checkpoint_root, durable, state_dir, table_path, work_dir
 from canvass.sources import archive as A
 from canvass.sources import tables as T
 from canvass.sources.export import export_csv
@@ -306,42 +306,33 @@ def export_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the call list CSV for :data:`EXPORT_DATE` and return its rows."""
     calls = L.call_list(_leads(spark, data_dir))
     calls = durable(calls)
-    export_csv(calls, work_dir(spark, "exports"), EXPORT_DATE, sort_by="rank")
+    export_csv(calls, state_dir(spark, "exports", data_dir), EXPORT_DATE, sort_by="rank")
     return calls
 
 
 # -- streams ----------------------------------------------------------------------------
 #
-# Each stream job replays its table as files arriving in time order (one file
-# per micro-batch), runs the streaming query until the source is drained, and
-# returns the final result. The work folder holds the replayed source, the
-# checkpoints and the sinks, so an interrupted run can be restarted from its
-# checkpoint without losing or repeating files.
+# Each stream job follows the files of its table and keeps facts, state and
+# checkpoints in its state folder. A later run over the same table processes
+# only the files that are new since then, and a stopped run continues.
 
-STREAM_SOURCE_FILES = 4
-
-
-def _archive_stream(spark: SparkSession, data_dir: str, name: str):
-    work = work_dir(spark, name)
-    listing = T.archive_listing(spark, data_dir)
-    src = runner.stage_as_stream_source(listing, f"{work}/source", "written_at", STREAM_SOURCE_FILES)
-    return work, runner.file_stream(spark, src, listing.schema)
+def _follow(spark: SparkSession, data_dir: str, table: str, name: str):
+    """The job's state folder and the stream of the table's files."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    stream = T.typed(runner.table_stream(spark, table_path(data_dir, table)), table)
+    return state_dir(spark, name, data_dir), stream
 
 
 def _file_facts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    work, stream = _archive_stream(spark, data_dir, name)
+    state, stream = _follow(spark, data_dir, "archive_files", name)
     facts = AS.file_facts(stream)
-    runner.append_to_files(facts, f"{work}/facts", f"{work}/checkpoints/facts")
-    return spark.read.schema(facts.schema).parquet(f"{work}/facts")
+    runner.append_to_files(facts, f"{state}/facts", f"{state}/checkpoints/facts")
+    return AS.distinct_facts(spark.read.schema(facts.schema).parquet(f"{state}/facts"))
 
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run day and type counts kept by a stateful streaming aggregation."""
-    work, stream = _archive_stream(spark, data_dir, "file_arrivals")
-    counts = AS.arrival_counts(AS.file_facts(stream))
-    runner.upsert_epochs(counts, f"{work}/counts", f"{work}/checkpoints/counts")
-    log = runner.read_epochs(spark, f"{work}/counts", counts.schema)
-    return runner.latest_rows(log, ["run_date", "business_type"])
+    """Per run day and type counts of the files that have arrived."""
+    return AS.arrival_counts(_file_facts(spark, data_dir, "file_arrivals"))
 
 
 def stream_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,41 +340,38 @@ def stream_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    work, stream = _archive_stream(spark, data_dir, "new_places")
+    state, stream = _follow(spark, data_dir, "archive_files", "new_places")
     sightings = AS.first_sightings(stream)
-    runner.upsert_epochs(sightings, f"{work}/sightings", f"{work}/checkpoints/sightings")
-    updates = runner.read_epochs(spark, f"{work}/sightings", sightings.schema)
+    runner.upsert_epochs(sightings, f"{state}/sightings", f"{state}/checkpoints/sightings")
+    updates = runner.read_epochs(spark, f"{state}/sightings", sightings.schema)
     return AS.resolve_sightings(updates)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load counts kept by one stateful streaming query."""
-    work = work_dir(spark, "load_monitor")
-    landed = T.landed_places(spark, data_dir)
-    src = runner.stage_as_stream_source(landed, f"{work}/source", "ingested_at", STREAM_SOURCE_FILES)
-    report = LS.load_monitor(runner.file_stream(spark, src, landed.schema))
-    runner.upsert_epochs(report, f"{work}/report", f"{work}/checkpoints/report")
-    log = runner.read_epochs(spark, f"{work}/report", report.schema)
-    return runner.latest_rows(log, ["ingested_at"])
+    """Per load counts of the rows that have arrived."""
+    state, stream = _follow(spark, data_dir, "landed_places", "load_monitor")
+    facts = LS.load_facts(stream)
+    runner.append_to_files(facts, f"{state}/facts", f"{state}/checkpoints/facts")
+    return LS.load_report(spark.read.schema(facts.schema).parquet(f"{state}/facts"))
 
 
 # -- loads, publishing and the daily run ------------------------------------------------
 
 def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole archive into a fresh raw place table and return its rows."""
-    loader = ArchiveLoader(spark, work_dir(spark, "ingest"))
+    """Load the archive files that are new since the last run and return the raw place table."""
+    loader = ArchiveLoader(spark, state_dir(spark, "ingest", data_dir))
     loader.load(T.archive_listing(spark, data_dir), NOW)
     return loader.places().select("place_id", "path", "position", "business_type", "cell_id",
                                   "written_at")
 
 
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    published = publish(T.landed_places(spark, data_dir), work_dir(spark, "prod"))
+    published = publish(T.landed_places(spark, data_dir), state_dir(spark, "prod", data_dir))
     return published.counts(spark)
 
 
 def refresh_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish(T.landed_places(spark, data_dir), work_dir(spark, "prod")).leads
+    return publish(T.landed_places(spark, data_dir), state_dir(spark, "prod", data_dir)).leads
 
 
 def daily_lead_run(spark: SparkSession, data_dir: str) -> DataFrame:

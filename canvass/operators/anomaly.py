@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MIN_SPREAD = 0.02
+
+
 def load_volumes(raw: DataFrame) -> DataFrame:
     """Rows per load (distinct non-NULL ``ingested_at``)."""
     return (raw.where(F.col("ingested_at").isNotNull())
@@ -25,8 +28,9 @@ def score_loads(volumes: DataFrame, history: int = 28, min_history: int = 5,
 
     The baseline is the median of earlier loads and the spread their median
     absolute deviation (MAD), so one earlier spike does not hide the next
-    anomaly. ``score`` is the modified z-score ``0.6745 (rows - median) /
-    MAD``; a load is a ``spike`` or ``drop`` when ``|score| >= threshold``
+    anomaly. After loads of nearly constant size the spread counts as at least
+    ``MIN_SPREAD`` of the median, and one row. ``score`` is the modified
+    z-score ``0.6745 (rows - median) / spread``; a load is a ``spike`` or ``drop`` when ``|score| >= threshold``
     and at least ``min_history`` earlier loads exist. The window runs over
     the per-load table (one row per load) and holds at most ``history``
     values per row.
@@ -39,8 +43,9 @@ def score_loads(volumes: DataFrame, history: int = 28, min_history: int = 5,
     scored = with_median.select(
         "ingested_at", "rows", F.size("_h").alias("history_loads"), "baseline_median",
         _median(deviations).alias("baseline_mad"))
-    score = F.when(F.col("baseline_mad") > 0,
-                   F.lit(0.6745) * (F.col("rows") - F.col("baseline_median")) / F.col("baseline_mad"))
+    spread = F.greatest("baseline_mad", F.col("baseline_median") * MIN_SPREAD, F.lit(1.0))
+    score = F.when(F.col("baseline_median").isNotNull(),
+                   F.lit(0.6745) * (F.col("rows") - F.col("baseline_median")) / spread)
     unusual = (F.col("history_loads") >= min_history) & (F.abs(F.col("score")) >= threshold)
     return scored.withColumn("score", score).withColumn(
         "flag", F.when(unusual & (F.col("score") > 0), "spike")

@@ -179,13 +179,15 @@ def merge_load(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge one load (``place_id, raw_data, ingested_at``) into the raw table.
 
     The batch is reduced to one row per id (smallest text); matched ids take
-    the batch row, new ids are inserted, other rows stay. Rows without an id
-    never match, so a batch holding any adds one such row.
+    the batch row, new ids are inserted, other rows stay. A batch with rows
+    without an id adds one such row for its load. Merging a load again changes
+    nothing.
     """
     reduced = batch.groupBy("place_id").agg(
         F.min_by(F.struct("raw_data", "ingested_at"),
                  F.struct(F.col("raw_data").isNull(), F.col("raw_data"))).alias("_r")
     ).select("place_id", "_r.raw_data", "_r.ingested_at")
-    keep = target.join(reduced.where(F.col("place_id").isNotNull()).select("place_id"),
-                       "place_id", "left_anti")
-    return keep.unionByName(reduced)
+    loaded = reduced.select(F.col("place_id").alias("_id"), F.col("ingested_at").alias("_at"))
+    same = F.col("place_id").eqNullSafe(F.col("_id")) \
+        & (F.col("place_id").isNotNull() | F.col("ingested_at").eqNullSafe(F.col("_at")))
+    return target.join(loaded, same, "left_anti").unionByName(reduced)

@@ -10,8 +10,11 @@ Steps, in order, stopping at the first failed gate:
 6. gate the leads layer;
 7. export the call list for the run date.
 
-With no pending searches and no new files the run reports ``no new data``
-and exports nothing.
+A run that finishes, or that a gate stops, notes which version of the raw
+table it dealt with. Without new files since then the next run changes no
+table: it reports ``no new data``, or ``searches pending`` if there are any.
+A run that broke off left no note, so the next one does all steps after
+loading again.
 """
 
 from __future__ import annotations
@@ -42,7 +45,7 @@ CALL_SCHEMA = ("rank bigint, name string, area string, city string, business_typ
 
 @dataclass
 class DailyRun:
-    status: str                       # "exported", "no new data" or "stopped at <gate>"
+    status: str         # "exported", "no new data", "searches pending" or "stopped at <gate>"
     pending_searches: int = 0
     new_files: int = 0
     checks: list = field(default_factory=list)
@@ -60,9 +63,21 @@ def run_daily(cells: DataFrame, listing: DataFrame, root: str, now: dt.datetime,
     report = loader.load(listing, now)
     run = DailyRun("running", pending, report.new_files)
     empty = spark.createDataFrame([], CALL_SCHEMA)
-    if pending == 0 and not report.changed:
-        run.status, run.calls = "no new data", empty
+    dealt_with = SnapshotTable(spark, f"{root}/dealt_with")
+    version = loader.state.latest()
+    last = dealt_with.read()
+    if version is None or last is not None and last.first()["raw_version"] == version:
+        known = SnapshotTable(spark, f"{root}/crawl_plan").read()
+        if pending and (known is None or plan.exceptAll(known).limit(1).count()):
+            SnapshotTable(spark, f"{root}/crawl_plan").write(plan)
+        run.status, run.calls = "searches pending" if pending else "no new data", empty
         return run
+
+    def finish(status: str, calls: DataFrame) -> DailyRun:
+        dealt_with.write(spark.createDataFrame([(version, status)], "raw_version bigint, status string"))
+        run.status, run.calls = status, calls
+        return run
+
     if pending:
         SnapshotTable(spark, f"{root}/crawl_plan").write(plan)
     raw = loader.places().select("raw_data", "ingested_at")
@@ -74,18 +89,15 @@ def run_daily(cells: DataFrame, listing: DataFrame, root: str, now: dt.datetime,
             run.checks += Q.enforce(suite())
         except Q.QualityGateError as err:
             log.warning("daily run stopped at the %s gate: %s", name, err)
-            run.status, run.calls = f"stopped at {name}", empty
-            return run
+            return finish(f"stopped at {name}", empty)
     published = publish_layers(raw, f"{root}/prod")
     try:
         run.checks += Q.enforce(Q.validate_leads(published.leads))
     except Q.QualityGateError as err:
         log.warning("daily run stopped at the leads gate: %s", err)
-        run.status, run.calls = "stopped at leads", empty
-        return run
+        return finish("stopped at leads", empty)
     calls = SnapshotTable(spark, f"{root}/calls/{date.isoformat()}")
     calls.write(L.call_list(published.leads))
     ranked = calls.read()
     run.export_path = export_csv(ranked, root, date, sort_by="rank")
-    run.status, run.calls = "exported", ranked.select(*[c.split()[0] for c in CALL_SCHEMA.split(", ")])
-    return run
+    return finish("exported", ranked.select(*[c.split()[0] for c in CALL_SCHEMA.split(", ")]))

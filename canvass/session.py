@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -18,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A place document that repeats a key is still a document (the last value counts).
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (first sightings per place, seen paths) lives in
     # RocksDB on local disk rather than on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -68,6 +71,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/canvass/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def state_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder in which a job keeps its state between runs over one input.
+
+    It lies under ``spark.checkpoint.dir`` and depends only on the job's name
+    and the input's path, so the next run continues where the last one ended.
+    """
+    root = checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None) or root
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{configured.rstrip('/')}/canvass-state/{name}-{key}"
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a named parquet table in a folder of tables."""
     return os.path.join(root, f"{name}.parquet")

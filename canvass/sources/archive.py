@@ -8,7 +8,7 @@ out as ``raw/{run_date}/{run_id}/{cell_id}/{business_type}.json`` (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.documents import doc_field, json_array
@@ -155,25 +155,36 @@ def read_archive(listing: DataFrame) -> DataFrame:
     )
 
 
-_LAYOUT = r"(raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+/([^/]+)/([^/]+)\.json)$"
+_LAYOUT = (r"raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/(?:cell_id=)?([^/]+)/"
+           r"(?:([^/=]+)\.json|business_type=([^/]+)/part-[^/]+)$")
 
 
 def archive_listing_of(files: DataFrame) -> DataFrame:
     """Listing rows from whole files read with ``_metadata``: columns ``value``,
     ``full_path``, ``mtime`` and ``file_size``. ``written_at`` is the
-    modification time as a UTC wall-clock value. Files outside the
-    ``raw/{run_date}/{run_id}/{cell}/{type}.json`` layout are skipped."""
-    path = F.col("full_path")
-    return files.select(
-        F.regexp_extract(path, _LAYOUT, 1).alias("path"),
-        F.regexp_extract(path, _LAYOUT, 3).alias("cell_id"),
-        F.regexp_extract(path, _LAYOUT, 4).alias("business_type"),
-        F.to_date(F.regexp_extract(path, _LAYOUT, 2)).alias("run_date"),
+    modification time as a UTC wall-clock value. ``path`` is
+    ``raw/{run_date}/{run_id}/{cell}/{type}.json``, also for files that Spark
+    wrote as ``.../cell_id={cell}/business_type={type}/part-...``. Other files
+    are skipped. Cells and types stay text."""
+    def part(i: int) -> Column:
+        return F.regexp_extract("full_path", _LAYOUT, i)
+
+    def name(text: Column) -> Column:  # Spark escapes special characters in folder names
+        escaped = F.col("full_path").contains("/business_type=")
+        return F.when(escaped, F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+    cell, kind = name(part(3)), name(F.concat(part(4), part(5)))
+    return files.where(part(1) != "").select(
+        F.concat(F.lit("raw/"), part(1), F.lit("/"), part(2), F.lit("/"), cell, F.lit("/"), kind,
+                 F.lit(".json")).alias("path"),
+        cell.alias("cell_id"),
+        kind.alias("business_type"),
+        F.to_date(part(1)).alias("run_date"),
         F.convert_timezone(F.current_timezone(), F.lit("UTC"),
                            F.col("mtime").cast("timestamp_ntz")).alias("written_at"),
         F.col("file_size").cast("bigint").alias("size_bytes"),
         F.col("value").alias("body"),
-    ).where(F.col("path") != "")
+    )
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:

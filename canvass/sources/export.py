@@ -5,21 +5,23 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Spreadsheet-friendly CSV: doubled quotes inside quoted fields, CR LF line
-# ends, white space kept, empty strings written as empty fields.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\r\n",
-    "emptyValue": "",
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
+LINE_END = "\r\n"
+
+
+def csv_line(columns: list[str]) -> Column:
+    """A row as one line of CSV. Fields with commas, quotes or line breaks are
+    quoted, with quotes doubled; NULL is an empty field; every character of a
+    field stays as it is. (Spark's own CSV writer changes line breaks inside
+    fields to the line end of the file.)"""
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(field, columns))
 
 
 def export_csv(rows: DataFrame, root: str, date: dt.date | None = None,
@@ -40,7 +42,12 @@ def export_csv(rows: DataFrame, root: str, date: dt.date | None = None,
         out = rows.repartition(1).sortWithinPartitions(sort_by).drop(sort_by)
     else:
         out = rows.coalesce(1)
-    out.write.options(**CSV_OPTIONS).csv(staging)
+    header = ",".join(out.columns) + LINE_END
+    # The header goes in front of the first line, which the sorted single task writes first.
+    lines = out.select(csv_line(out.columns).alias("value"))
+    first = F.monotonically_increasing_id() == 0
+    lines.select(F.when(first, F.concat(F.lit(header), "value")).otherwise(F.col("value")).alias("value")) \
+        .write.option("lineSep", LINE_END).text(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
@@ -48,13 +55,13 @@ def export_csv(rows: DataFrame, root: str, date: dt.date | None = None,
     parts = [s.getPath() for s in fs.listStatus(staging_path)
              if s.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder}/leads.csv")
-    if not parts:
-        # An input without partitions writes no part file: write the header alone.
-        header = jvm.org.apache.hadoop.fs.Path(f"{staging}/header.csv")
-        stream = fs.create(header, True)
-        stream.write(bytearray((",".join(out.columns) + "\r\n").encode("utf-8")))
+    if not any(fs.getFileStatus(part).getLen() for part in parts):
+        # No rows: write the header alone.
+        empty = jvm.org.apache.hadoop.fs.Path(f"{staging}/header.csv")
+        stream = fs.create(empty, True)
+        stream.write(bytearray(header.encode("utf-8")))
         stream.close()
-        parts = [header]
+        parts = [empty]
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
     overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     rename_opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)

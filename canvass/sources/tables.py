@@ -23,7 +23,11 @@ _NTZ_COLUMNS = {"written_at", "ingested_at"}
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` (a folder of ``NAME.parquet``)."""
-    df = spark.read.parquet(table_path(root, name))
+    return typed(spark.read.parquet(table_path(root, name)), name)
+
+
+def typed(df: DataFrame, name: str) -> DataFrame:
+    """The columns of an input table, with wall-clock times."""
     cols = TABLE_COLUMNS.get(name)
     if cols is None:
         return df
@@ -40,6 +44,8 @@ def grid_cells(spark: SparkSession, root: str) -> DataFrame:
 def archive_listing(spark: SparkSession, root: str) -> DataFrame:
     """The archive listing; file bodies are parsed per row, so small inputs
     are spread over all cores (see :func:`canvass.session.spread`)."""
+    # A document that repeats a key is still a document; Spark rejects it by default.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spread(read_table(spark, root, "archive_files"))
 
 

@@ -8,7 +8,7 @@ WITH v AS (
         mad(CAST("rows" AS DOUBLE)) OVER h AS baseline_mad
     FROM v WINDOW h AS (ORDER BY ingested_at ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
 ), s AS (
-    SELECT *, CASE WHEN baseline_mad > 0 THEN 0.6745 * ("rows" - baseline_median) / baseline_mad END AS score FROM w
+    SELECT *, 0.6745 * ("rows" - baseline_median) / greatest(baseline_mad, baseline_median * 0.02, 1.0) AS score FROM w
 )
 SELECT ingested_at, "rows", history_loads, baseline_median, baseline_mad, score,
     CASE WHEN history_loads >= 5 AND abs(score) >= 3.5 AND score > 0 THEN 'spike'

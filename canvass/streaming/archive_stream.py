@@ -7,10 +7,9 @@ listing table replayed in ``written_at`` order.
 
 * :func:`archive_folder_stream` reads the files themselves as they land.
 * :func:`file_facts` turns each arriving file into one fact row (state,
-  document count, lateness) and drops repeated listings of a path with
-  watermarked state, so state is released once files are old enough.
-* :func:`arrival_counts` over the facts is a stateful aggregation per run
-  day and business type (late files update their own run day).
+  document count, lateness), appended to a table of facts.
+* :func:`arrival_counts` over the distinct facts counts per run day and
+  business type (late files count for their own run day).
 * :func:`first_sightings` keeps per-place state: the earliest file that
   showed each place.
 """
@@ -43,24 +42,25 @@ def _late(run_date, written_at):
     return written_at >= next_day
 
 
-def file_facts(stream: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
-    """One fact row per distinct arriving file.
+def file_facts(stream: DataFrame) -> DataFrame:
+    """One fact row per arriving listing row.
 
-    The watermark runs on the wall-clock ``written_at`` read as UTC; repeated
-    listings of a path are exact copies, so they share that time and are
-    dropped while their state is held.
+    A path listed again gives the same facts again; :func:`distinct_facts`
+    drops the repeats when the facts are read. So the stream keeps no state
+    that could expire, and a file may arrive however late.
     """
-    timed = stream.withColumn("_event", F.to_utc_timestamp(F.col("written_at").cast("string"), "UTC"))
-    distinct = (timed.withWatermark("_event", dedupe_delay)
-                .dropDuplicates(["path", "_event"]))
-    states = A.file_states(distinct)
     hours = hours_between(F.col("run_date").cast("timestamp_ntz"), F.col("written_at"))
-    return states.select(
+    return A.file_states(stream).select(
         *A.LISTING_COLUMNS, "state", "n_docs",
         _late(F.col("run_date"), F.col("written_at")).alias("late"),
         hours.alias("delay_hours"))
 
 
+def distinct_facts(facts: DataFrame) -> DataFrame:
+    """One fact row per path."""
+    return facts.dropDuplicates(["path"])
+
+
 def arrival_counts(facts: DataFrame) -> DataFrame:
     """Per (run_date, business_type) counts over file facts; late files count
     toward their own run date."""

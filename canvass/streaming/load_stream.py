@@ -1,10 +1,8 @@
 """Monitoring landed loads as their rows arrive.
 
 Rows of one load share ``ingested_at`` and may arrive in any order and over
-several micro-batches. One streaming query keeps, per load, the row counts
-and the numbers of distinct places and distinct rows: every row is counted,
-and de-duplicated (load, place id) and (load, row text) facts, held in
-watermarked state, are counted next to it.
+several micro-batches. The stream appends one narrow fact per row; the report
+counts the facts when it is read, so nothing depends on when a row arrived.
 """
 
 from __future__ import annotations
@@ -15,36 +13,21 @@ from pyspark.sql import functions as F
 from canvass.functions.documents import doc_field, parse_document
 
 
-def _keyed(stream: DataFrame) -> DataFrame:
+def load_facts(stream: DataFrame) -> DataFrame:
+    """Per landed row: its load, place id and a digest of its text."""
     doc = parse_document(F.col("raw_data"))
     return stream.where(F.col("ingested_at").isNotNull()).select(
-        "ingested_at", "raw_data", doc_field(doc, "place_id").alias("place_id"))
-
-
-def load_monitor(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Streaming aggregate per load: rows, distinct places, documents without
-    id, NULL rows and repeated rows (rows minus distinct rows)."""
-    keyed = _keyed(stream).withColumn(
-        "_event", F.to_utc_timestamp(F.col("ingested_at").cast("string"), "UTC")
-    ).withWatermark("_event", delay)
-    every = keyed.select(
-        "ingested_at", "_event", F.lit("all").alias("kind"),
-        F.when(F.col("raw_data").isNull(), "null")
-        .when(F.col("place_id").isNull(), "no_id").alias("key"))
-    facts = keyed.select(
-        "ingested_at", "_event",
-        F.explode(F.array(
-            F.struct(F.lit("id").alias("kind"), F.col("place_id").alias("key")),
-            F.struct(F.lit("row").alias("kind"), F.sha2(F.col("raw_data"), 256).alias("key")),
-        )).alias("f")).select("ingested_at", "_event", "f.kind", "f.key")
-    distinct = (facts.where((F.col("kind") == "row") | F.col("key").isNotNull())
-                .dropDuplicates(["_event", "kind", "key"]))
-    both = every.unionByName(distinct)
-    g = both.groupBy("ingested_at").agg(
-        F.count_if(F.col("kind") == "all").alias("rows"),
-        F.count_if(F.col("kind") == "id").alias("distinct_places"),
-        F.count_if((F.col("kind") == "all") & (F.col("key") == "no_id")).alias("no_id_rows"),
-        F.count_if((F.col("kind") == "all") & (F.col("key") == "null")).alias("null_rows"),
-        F.count_if(F.col("kind") == "row").alias("_distinct_rows"))
-    return g.select("ingested_at", "rows", "distinct_places", "no_id_rows", "null_rows",
-                    (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"))
+        "ingested_at", doc_field(doc, "place_id").alias("place_id"),
+        F.sha2("raw_data", 256).alias("digest"))
+
+
+def load_report(facts: DataFrame) -> DataFrame:
+    """Per load: rows, distinct places, documents without id, NULL rows and
+    repeated rows (rows minus distinct rows)."""
+    null = F.col("digest").isNull()
+    return facts.groupBy("ingested_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("place_id").alias("distinct_places"),
+        F.count_if(~null & F.col("place_id").isNull()).alias("no_id_rows"),
+        F.count_if(null).alias("null_rows"),
+        (F.count(F.lit(1)) - F.count_distinct(F.coalesce("digest", F.lit("")))).alias("repeated_rows"))

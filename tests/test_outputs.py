@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from canvass.operators import dedupe as D
 from canvass.operators import search
 from canvass.plans import crawl
+from canvass.plans.ingest import ArchiveLoader
 from canvass.sources.export import export_csv
 
 CALL_SCHEMA = ("rank bigint, name string, area string, city string, business_type string, phone string, "
@@ -31,13 +32,13 @@ def test_csv_round_trip_and_replace(spark, tmp_path):
     path = export_csv(df, str(tmp_path), dt.date(2027, 1, 1), sort_by="rank")
     local = path.replace("file:", "")
     raw = open(local, "rb").read()
-    assert raw.count(b"\r\n") >= 4 and b"\n" not in raw.replace(b"\r\n", b"")
+    assert raw.count(b"\r\n") == 4 and raw.endswith(b"\r\n")
     text = raw.decode("utf-8")
     parsed = list(csv.reader(io.StringIO(text, newline="")))
     assert parsed[0] == ["name", "area", "city", "business_type", "phone", "rating", "review_count",
                          "priority_tier", "website", "google_maps_url"]
     assert parsed[1][0] == 'Rao\'s "Best", Café' and parsed[2][0] == "  padded  "
-    assert parsed[2][2] == "Line\r\nbreak" and parsed[3][1] == "a,b"
+    assert parsed[2][2] == "Line\nbreak" and parsed[3][1] == "a,b"
     assert [p[0] for p in parsed[1:]] == [r[1] for r in rows]
     export_csv(df.where("rank = 1"), str(tmp_path), dt.date(2027, 1, 1), sort_by="rank")
     again = list(csv.reader(io.StringIO(open(local, encoding="utf-8").read(), newline="")))
@@ -76,21 +77,40 @@ def test_connected_components_long_chain(spark):
 
 def test_fetch_remote_and_write_once(spark, tmp_path):
     # A made-up in-process stand-in for the remote place service.
-    def fake_service(batch: pd.DataFrame) -> pd.DataFrame:
-        bodies = [json.dumps([{"id": f"{c}-{t}", "_business_type": t, "_h3_index": c}] if c != "empty" else [])
+    def fake_service(batch: pd.DataFrame, fields) -> pd.DataFrame:
+        bodies = [json.dumps([{"id": f"{c}-{t}", "fields": len(fields)}] if c != "empty" else [])
                   for c, t in zip(batch.cell_id, batch.business_type)]
         return pd.DataFrame({"cell_id": batch.cell_id, "business_type": batch.business_type, "body": bodies})
 
-    req = spark.createDataFrame([("x", 17.0, 78.0, "hostel"), ("empty", 17.0, 78.1, "hostel")],
+    req = spark.createDataFrame([("0882", 17.0, 78.0, "hostel"), ("empty", 17.0, 78.1, "hostel")],
                                 "cell_id string, lat double, lng double, business_type string")
     replies = crawl.fetch_remote(req, fake_service, 2)
     folder = crawl.write_replies(replies, str(tmp_path), "2027-01-01", "run1")
     back = {r["cell_id"]: json.loads(r["body"]) for r in crawl.read_replies(spark, folder).collect()}
-    assert back == {"x": [{"id": "x-hostel", "_business_type": "hostel", "_h3_index": "x"}], "empty": []}
+    tags = {"_business_type": "hostel", "_search_lat": 17.0, "_search_lng": 78.0, "_h3_index": "0882"}
+    assert back == {"0882": [{"id": "0882-hostel", "fields": 10, **tags}], "empty": []}
+    loader = ArchiveLoader(spark, str(tmp_path / "state"))
+    written = crawl.read_replies(spark, str(tmp_path))
+    assert loader.load(written, dt.datetime(2027, 1, 2)).new_files == 2
+    assert [(r["place_id"], r["cell_id"]) for r in loader.places().collect()] == [("0882-hostel", "0882")]
+    assert search.plan_crawl(req, written).where("business_type = 'hostel'").count() == 0
+    with pytest.raises(Exception, match="no usable reply"):
+        crawl.fetch_remote(req, lambda batch, fields: fake_service(batch, fields)[:0], 1).collect()
     with pytest.raises(Exception):
         crawl.write_replies(replies, str(tmp_path), "2027-01-01", "run1")
 
 
+def test_refine_pages_places_at_one_spot(spark):
+    # 25 made-up places in one building.
+    pl = spark.createDataFrame([(f"p{i}", "restaurant", 17.0, 78.0, i) for i in range(25)],
+                               "place_id string, business_type string, latitude double, longitude double, review_count bigint")
+    req = spark.createDataFrame([("c", 17.0, 78.0, "restaurant")],
+                                "cell_id string, lat double, lng double, business_type string")
+    out = [r for r in crawl.refine_saturated(req, pl).collect() if r["match_count"]]
+    assert not any(r["capped"] for r in out)
+    assert sorted((r["page"], r["returned"]) for r in out) == [(0, 20), (1, 5)]
+
+
 def test_refine_splits_until_uncapped(spark, tmp_path):
     # 30 made-up places packed within 100 m of one centre.
     places = [(f"p{i:02d}", "restaurant", 17.0 + (i % 6) * 0.0002, 78.0 + (i // 6) * 0.0002, i) for i in range(30)]
@@ -147,7 +167,7 @@ def test_load_volume_anomaly_matches_python(spark):
             med = statistics.median(prev)
             mad = statistics.median([abs(x - med) for x in prev])
             assert got[day]["baseline_median"] == med and got[day]["baseline_mad"] == mad
-            score = 0.6745 * (sizes[i] - med) / mad if mad > 0 else None
+            score = 0.6745 * (sizes[i] - med) / max(mad, 0.02 * med, 1)
         r = got[day]
         assert (r["score"] is None) == (score is None) and (score is None or abs(r["score"] - score) < 1e-9)
         flag = "normal"
@@ -183,3 +203,13 @@ def test_answers_from_places_round_trip(spark, tmp_path):
         assert all(d["_h3_index"] == key[0] and d["_business_type"] == key[1] and d["_search_lat"] == 17.002
                    for d in docs)
     assert len(back[("c1", "restaurant")]) == 20 and len(back[("c1", "hostel")]) == 15
+
+
+def test_change_after_constant_loads_is_flagged(spark):
+    from canvass.operators import anomaly
+    # Made-up daily load sizes: ten alike, then one far larger, one slightly larger.
+    sizes = [100] * 10 + [100_000, 101]
+    rows = [(dt.datetime(2026, 1, 1) + dt.timedelta(days=i), n) for i, n in enumerate(sizes)]
+    scored = anomaly.score_loads(spark.createDataFrame(rows, "ingested_at timestamp_ntz, rows bigint"))
+    flags = [r["flag"] for r in scored.orderBy("ingested_at").collect()]
+    assert flags == ["normal"] * 10 + ["spike", "normal"]

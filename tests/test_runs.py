@@ -75,7 +75,8 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     runner.stage_as_stream_source(rest, src + "/b", "written_at", 3)
     runner.append_to_files(AS.file_facts(runner.file_stream(spark, src + "/*", data.schema)), facts_path, ckpt)
     facts = spark.read.parquet(facts_path)
-    assert facts.count() == facts.select("path").distinct().count() == data.select("path").distinct().count()
+    assert facts.count() == data.count()
+    assert AS.distinct_facts(facts).count() == data.select("path").distinct().count()
 
 
 def test_approx_distinct_places_within_error(spark):
@@ -144,3 +145,12 @@ def test_quiet_rerun_writes_nothing(spark, tmp_path):
     before = snapshot()
     again = run_daily(cells, arc, str(tmp_path), NOW + dt.timedelta(days=1), dt.date(2026, 5, 3))
     assert again.status == "no new data" and snapshot() == before
+
+
+def test_run_after_a_stop_still_exports(spark, tmp_path):
+    from canvass.plans.ingest import ArchiveLoader
+    cells = spark.createDataFrame([("c1", 17.0, 78.0)], "cell_id string, lat double, lng double")
+    arc = _clean_archive(spark)
+    ArchiveLoader(spark, f"{tmp_path}/raw").load(arc, NOW)  # the first run broke off after loading
+    run = run_daily(cells, arc, str(tmp_path), NOW, dt.date(2026, 5, 2))
+    assert run.status == "exported" and run.new_files == 0 and run.export_path
