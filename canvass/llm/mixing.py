@@ -198,6 +198,17 @@ def mix_documents(docs: DataFrame, labels: DataFrame,
     return fit_rates(durable(domain_posteriors(docs, model)), list(targets.values()))
 
 
+def seen_once(rates: DataFrame, domain: int) -> DataFrame:
+    """Scale all rates so that text of a domain is seen once on average.
+
+    Shares of domains stay as they are; only the size of the mix changes. So
+    the documents that matter most are neither thinned out nor repeated.
+    """
+    tokens = F.col("n_tokens") * F.col("posteriors")[domain]
+    mean = rates.agg(F.sum(F.col("rate") * tokens) / F.sum(tokens)).first()[0]
+    return rates.withColumn("rate", F.col("rate") / mean + 1e-9) if mean else rates
+
+
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Repeat or drop the rows of ``docs`` by the ``rate`` of their ``doc_id``.
 

@@ -31,9 +31,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that good, poor and toxic text meet their target shares."""
+    """Repeat or drop documents so that good, poor and toxic text meet their
+    target shares. Good text is seen once on average."""
     labels = mixing.domains_of(spark.read.parquet(table_path(data_dir, "labels")))
-    return mixing.resample(docs, mixing.mix_documents(docs, labels))
+    rates = mixing.seen_once(mixing.mix_documents(docs, labels), list(mixing.TARGETS).index("good"))
+    return mixing.resample(docs, rates)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
