@@ -417,3 +417,11 @@ def tier_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_thresholds_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.tier_thresholds_by_type(_leads(spark, data_dir))
+
+
+def area_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.coverage_gaps(_leads(spark, data_dir))
+
+
+def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.review_growth(A.documents(T.archive_listing(spark, data_dir)))

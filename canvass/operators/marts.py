@@ -40,6 +40,23 @@ def leads_by_area(leads: DataFrame) -> DataFrame:
     )
 
 
+def coverage_gaps(leads: DataFrame, min_callable_pct: float = 75.0) -> DataFrame:
+    """Areas in which fewer than ``min_callable_pct`` percent of the leads can
+    be called, with how many search centres their leads came from.
+
+    These are the places to crawl again with other business types or smaller
+    cells. NULL and empty areas are groups of their own. The unrounded share
+    decides, so an area exactly at the threshold is no gap.
+    """
+    g = leads.groupBy("area").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if("has_phone").alias("callable_leads"),
+        F.count_distinct("search_lat", "search_lng").alias("search_centres"))
+    return g.where(F.col("callable_leads") * 100 < F.col("leads") * F.lit(float(min_callable_pct))).select(
+        "area", "leads", "callable_leads",
+        ratio_half_up(F.col("callable_leads"), F.col("leads")).alias("callable_pct"), "search_centres")
+
+
 def lead_totals(leads: DataFrame) -> DataFrame:
     """One row of global statistics; coverage is NULL when there are no leads."""
     g = leads.agg(

@@ -229,3 +229,21 @@ def archive_run_summary(listing: DataFrame) -> DataFrame:
             .select("run_date", "run_id", "files", "cells", "business_types", "empty_files", "bad_files",
                     "documents", "distinct_places",
                     F.coalesce("new_places", F.lit(0)).alias("new_places")))
+
+
+def review_growth(docs: DataFrame) -> DataFrame:
+    """How fast places gain reviews between crawls: a sign of present footfall.
+
+    ``docs`` are place documents with the ``run_date`` of their file. The
+    greatest count of a run day counts; places seen on one day only are left
+    out. The rate is negative when reviews were removed.
+    """
+    daily = (docs.where(F.col("place_id").isNotNull() & F.col("review_count").isNotNull())
+             .groupBy("place_id", "run_date").agg(F.max("review_count").alias("reviews")))
+    ends = daily.groupBy("place_id").agg(
+        F.min("run_date").alias("first_date"), F.max("run_date").alias("last_date"),
+        F.min_by("reviews", "run_date").alias("first_reviews"),
+        F.max_by("reviews", "run_date").alias("last_reviews")).where("first_date < last_date")
+    gained = F.col("last_reviews") - F.col("first_reviews")
+    days = F.datediff("last_date", "first_date")
+    return ends.withColumn("reviews_per_30_days", (gained * 30).cast("double") / days)
