@@ -163,10 +163,10 @@ def replay_loads(raw: DataFrame) -> DataFrame:
     """
     rows = document_ids(raw).where(F.col("ingested_at").isNotNull())
     keyed = (rows.where(F.col("place_id").isNotNull())
-             .groupBy("place_id").agg(
-                 F.min_by(F.struct("raw_data", "ingested_at"),
-                          newest_first_key(F.col("ingested_at"), F.col("raw_data"))).alias("_r"))
-             .select("place_id", "_r.raw_data", "_r.ingested_at"))
+             .groupBy("place_id").agg(F.min(F.struct(
+                 newest_first_key(F.col("ingested_at"), F.col("raw_data")).alias("key"), "ingested_at"))
+                 .alias("_r"))
+             .select("place_id", F.col("_r.key.k3").alias("raw_data"), "_r.ingested_at"))
     unkeyed = (rows.where(F.col("place_id").isNull())
                .groupBy("ingested_at").agg(
                    F.min_by(F.col("raw_data"),
@@ -184,8 +184,7 @@ def merge_load(target: DataFrame, batch: DataFrame) -> DataFrame:
     nothing.
     """
     reduced = batch.groupBy("place_id").agg(
-        F.min_by(F.struct("raw_data", "ingested_at"),
-                 F.struct(F.col("raw_data").isNull(), F.col("raw_data"))).alias("_r")
+        F.min(F.struct(F.col("raw_data").isNull().alias("null"), "raw_data", "ingested_at")).alias("_r")
     ).select("place_id", "_r.raw_data", "_r.ingested_at")
     loaded = reduced.select(F.col("place_id").alias("_id"), F.col("ingested_at").alias("_at"))
     same = F.col("place_id").eqNullSafe(F.col("_id")) \

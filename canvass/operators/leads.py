@@ -104,10 +104,10 @@ def latest_documents(raw: DataFrame) -> DataFrame:
     """
     keyed = raw.select(doc_field(parse_document(F.col("raw_data")), "place_id").alias("place_id"),
                        "raw_data", F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"))
-    picked = keyed.groupBy("place_id").agg(
-        F.min_by(F.struct("raw_data", "ingested_at"),
-                 newest_first_key(F.col("ingested_at"), F.col("raw_data"))).alias("_r"))
-    return picked.select("_r.raw_data", "_r.ingested_at")
+    # The text is part of the sort key, so it travels once.
+    key = newest_first_key(F.col("ingested_at"), F.col("raw_data"))
+    picked = keyed.groupBy("place_id").agg(F.min(F.struct(key.alias("key"), "ingested_at")).alias("_r"))
+    return picked.select(F.col("_r.key.k3").alias("raw_data"), "_r.ingested_at")
 
 
 def leads_from_raw(raw: DataFrame, closed_statuses=CLOSED_STATUSES, keep_unknown: bool = False,

@@ -91,6 +91,16 @@ def refresh_due_cells(cells: DataFrame, listing: DataFrame, now: dt.datetime,
 
 # -- nearby search from known places -----------------------------------------
 
+def nearby_matches(requests: DataFrame, places: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
+    """All places of the requested type within ``radius_m`` of each cell centre."""
+    req = requests.select("cell_id", "business_type", F.col("lat").alias("c_lat"),
+                          F.col("lng").alias("c_lng"))
+    pl = places.select("place_id", "business_type", "latitude", "longitude", "review_count")
+    return radius_join(pl, req, radius_m, ("latitude", "longitude"), ("c_lat", "c_lng"),
+                       on=["business_type"]).select(
+        "cell_id", "business_type", "place_id", "distance_m", "review_count")
+
+
 def nearby_search(requests: DataFrame, places: DataFrame, radius_m: float = SEARCH_RADIUS_M,
                   k: int = RESULT_CAP, rank_by: str = "reviews") -> DataFrame:
     """Answer each request from known places: places of the requested type within
@@ -101,11 +111,8 @@ def nearby_search(requests: DataFrame, places: DataFrame, radius_m: float = SEAR
     ``requests``: cell_id, lat, lng, business_type. ``places``: place_id,
     business_type, latitude, longitude, review_count.
     """
-    req = requests.select("cell_id", "business_type", F.col("lat").alias("c_lat"),
-                          F.col("lng").alias("c_lng"))
-    pl = places.select("place_id", "business_type", "latitude", "longitude", "review_count")
-    matches = radius_join(pl, req, radius_m, ("latitude", "longitude"), ("c_lat", "c_lng"),
-                          on=["business_type"])
+    # The join runs once; ranks and counts both read the stored narrow rows.
+    matches = durable(nearby_matches(requests, places, radius_m))
     if rank_by == "distance":
         order = [F.col("distance_m").asc(), F.col("place_id").asc()]
     else:
@@ -211,7 +218,10 @@ def archive_run_summary(listing: DataFrame) -> DataFrame:
     archive shows for the first time in that run (by the earliest written
     file holding them, ties to the smallest path)."""
     run_id = F.regexp_extract(F.col("path"), r"^raw/[^/]+/([^/]+)/", 1)
-    rows = A.parsed_once(listing).withColumn("run_id", run_id)
+    # Bodies are parsed once; both aggregations below read the stored narrow rows.
+    rows = durable(A.parsed_once(listing).select(
+        "path", "run_date", "written_at", "cell_id", "business_type", "first_row", "state", "position",
+        "place_id", run_id.alias("run_id")))
     first = F.col("first_row")
     per_run = rows.groupBy("run_date", "run_id").agg(
         F.count_if(first).alias("files"),

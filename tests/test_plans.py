@@ -34,8 +34,14 @@ def test_call_list_rank_has_no_window_over_leads(spark, sf_dir):
 
 
 def test_nearby_search_has_no_nested_loop(spark, sf_dir):
-    text = _plan(jobs.nearby_search(spark, sf_dir))
-    assert "NestedLoop" not in text and "Cartesian" not in text
+    from canvass.operators import search
+    from canvass.operators import staging as S
+    from canvass.sources import tables as T
+    places = S.stage_places(T.landed_places(spark, sf_dir))
+    matches = search.nearby_matches(search.search_requests(T.grid_cells(spark, sf_dir)), places)
+    for df in (matches, jobs.nearby_search(spark, sf_dir)):
+        assert "NestedLoop" not in _plan(df) and "Cartesian" not in _plan(df)
+    assert "Join" in _plan(matches)
 
 
 def test_only_remote_fetch_runs_python(spark, sf_dir):
