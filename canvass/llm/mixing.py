@@ -9,6 +9,7 @@ often a document should be seen: 0 is never, 2 is twice.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,10 +27,14 @@ TARGETS = {"good": 0.9, "poor": 0.095, "toxic": 0.005}
 SAMPLE = 3000
 FEATURES = 2**15
 FIT_STEPS = 100
+PENALTY = 6e-5  # keeps words that few labelled documents hold from deciding
 MAX_ROUNDS = 100
 TOLERANCE = 1e-3  # of all tokens, and the least that a round must gain
 
 
+MARKS = re.compile(r"[^\w\s]+")
+
+
 @dataclass
 class DomainClassifier:
     """Softmax regression over hashed words; ``weights`` has a column per domain."""
@@ -51,7 +56,7 @@ class DomainClassifier:
 
 def features(found: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature number of each word, the weight of a text's words, and the words per text."""
-    hashes, sizes = word_hashes(found)
+    hashes, sizes = word_hashes([MARKS.sub(" ", t) for t in found])
     return (hashes % np.uint64(FEATURES)).astype(np.int32), 1 / np.sqrt(np.maximum(sizes, 1)), sizes
 
 
@@ -93,7 +98,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, domains: list[str],
         error = (softmax(logits) - truth) / len(sizes)
         each = error * share_of[:, None]
         slope = np.stack([np.bincount(at, each[owner, d], FEATURES) for d in range(len(domains))],
-                         axis=1) + 1e-6 * model.weights
+                         axis=1) + PENALTY * model.weights
         moment = 0.9 * moment + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         model.weights -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
