@@ -28,6 +28,7 @@ from canvass.session import table_path
 
 MEMO_UNITS = 200_000  # words whose ids a task remembers
 MEMO_PAIRS = 300_000
+TAIL = 4  # last letters by which the longest possible piece is looked up
 #: If no piece joins letters or digits with other characters, all paths meet
 #: between these, and before spaces.
 UNITS = re.compile(rf"{SPACE}*(?:[^\W_²]+|(?:[^\w{SPACE}]|[_²])+)|{SPACE}+")
@@ -40,6 +41,11 @@ class Encoder:
         self.ids, self.scores = vocabulary.ids, vocabulary.scores
         self.byte_ids = vocabulary.byte_ids
         self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}  # length of the longest piece with these last letters
+        for piece in self.ids:
+            if len(piece) >= TAIL:
+                tail = piece[-TAIL:]
+                self.reach[tail] = max(len(piece), self.reach.get(tail, 0))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.units: dict[str, list[int]] = {}
         self.splits = all(map(UNITS.fullmatch, self.ids))
@@ -65,11 +71,12 @@ class Encoder:
 
     def pieces(self, text: str):
         """Yield the pieces of a text in order, committed window by window."""
-        ids, pairs = self.ids, self.pairs
+        ids, pairs, reach = self.ids, self.pairs, self.reach
         last = {0: ""}  # position: the piece that ends there on the best path
         done = 0
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
+            most = reach.get(text[end - TAIL:end], TAIL - 1) if end >= TAIL else end
+            for start in range(max(done, end - most), end):
                 piece = text[start:end]
                 if piece in ids or end - start == 1:
                     left = last[start]
