@@ -68,6 +68,21 @@ def test_repeated_text_keeps_the_first(spark):
     assert clean[1]["text"] == "\n" and [tuple(p) for p in clean[1]["pieces"]] == [(43, 44)]
 
 
+def test_repeated_passages_are_found_wherever_they_begin(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(4000)]
+    cut, short = words[:60], words[100:160]
+    texts = [
+        " ".join(words[200:250] + cut + words[250:300]),  # no sentence ends inside
+        ". ".join(short) + ".",  # sentences of one word
+        " ".join(words[300:320] + cut + words[320:400]).upper(),
+        f"{' '.join(words[400:420])} {'! '.join(short)} {' '.join(words[420:450])}",
+        " ".join(words[500:600] + words[500:600])]
+    rows = repeated_text.repeated_units(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], re.findall(r"\w+", texts[r["doc_id"]][r["start"]:r["end"]].lower()), r["first_doc_id"])
+            for r in rows] == [(2, cut, 0), (3, short, 1), (4, words[500:600], 4)]
+
+
 def test_piece_ids_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=default_model_file())
