@@ -214,6 +214,14 @@ def seen_once(rates: DataFrame, domain: int) -> DataFrame:
     return rates.withColumn("rate", F.col("rate") / mean + 1e-9) if mean else rates
 
 
+def keep_whole(rates: DataFrame, domain: int) -> DataFrame:
+    """Raise rates below 1 to 1 where ``domain`` is the likeliest, so that no
+    such document is lost. Some of them are a little likely to belong to
+    another domain, so the shares of those can exceed their targets."""
+    likeliest = F.col("posteriors")[domain] >= F.array_max("posteriors")
+    return rates.withColumn("rate", F.when(likeliest, F.greatest("rate", F.lit(1.0))).otherwise(F.col("rate")))
+
+
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Repeat or drop the rows of ``docs`` by the ``rate`` of their ``doc_id``.
 

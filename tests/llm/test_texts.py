@@ -184,6 +184,15 @@ def test_resampling_follows_rates(spark):
     assert got.distinct().count() == 500 and 700 < got.count() < 800
 
 
+def test_good_documents_are_never_lost(spark):
+    docs = frame(spark, ["x"] * 1000)
+    good = F.col("doc_id") < 500
+    rates = docs.select("doc_id", F.lit(0.5).alias("rate"), F.when(good, F.array(F.lit(.6), F.lit(.4))).otherwise(
+        F.array(F.lit(.4), F.lit(.6))).alias("posteriors"))
+    got = mixing.resample(docs, mixing.keep_whole(rates, 0))
+    assert got.where(good).count() == 500 and 200 < got.where(~good).count() < 300
+
+
 @pytest.mark.parametrize("operator", [
     ngram_join.ngram_jaccard_join, repeated_text.repeated_units, repeated_text.remove_repeated_text,
     piece_ids.encode_and_decode, personal_data.find_personal_data,
