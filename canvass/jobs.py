@@ -314,13 +314,15 @@ def export_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
 #
 # Each stream job follows the files of its table and keeps facts, state and
 # checkpoints in its state folder. A later run over the same table processes
-# only the files that are new since then, and a stopped run continues.
+# only the files that are new since then, and a stopped run continues. A table
+# that is a single file is read afresh once the file was replaced.
 
 def _follow(spark: SparkSession, data_dir: str, table: str, name: str):
     """The job's state folder and the stream of the table's files."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    stream = T.typed(runner.table_stream(spark, table_path(data_dir, table)), table)
-    return state_dir(spark, name, data_dir), stream
+    path = table_path(data_dir, table)
+    version = runner.file_version(spark, path)
+    return state_dir(spark, name, data_dir, version), T.typed(runner.table_stream(spark, path), table)
 
 
 def _file_facts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -71,16 +71,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/canvass/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def state_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+def state_dir(spark: SparkSession, name: str, data_dir: str, version: str = "") -> str:
     """The folder in which a job keeps its state between runs over one input.
 
     It lies under ``spark.checkpoint.dir`` and depends only on the job's name
     and the input's path, so the next run continues where the last one ended.
+    Another ``version`` of the input starts afresh.
     """
     root = checkpoint_root(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None) or root
-    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    key = hashlib.sha256((data_dir.rstrip("/") + version).encode()).hexdigest()[:16]
     return f"{configured.rstrip('/')}/canvass-state/{name}-{key}"
 
 

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from canvass.functions.documents import doc_field, json_array
 from canvass.functions.numeric import hours_between
 from canvass.sources import archive as A
+from canvass.streaming.runner import ANY_AGE
 
 
 def archive_folder_stream(spark, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of listing rows over archive files landing in ``folder``
     (``raw/{run_date}/{run_id}/{cell}/{type}.json``), each file read whole."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.options(recursiveFileLookup="true", **ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     files = reader.text(folder, wholetext=True).select(

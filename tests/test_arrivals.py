@@ -1,9 +1,13 @@
 """Results that must not depend on when or how often something arrives."""
 
 import datetime as dt
+import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from canvass import jobs
 from canvass.functions.documents import json_array
 from canvass.functions.numeric import ratio_half_up
 from canvass.operators import history as H
@@ -66,3 +70,18 @@ def test_an_older_load_arriving_last_is_counted_in_full(spark, tmp_path):
         runner.append_to_files(LS.load_facts(stream), facts, ckpt)
     got = {r["ingested_at"]: r[1:] for r in LS.load_report(spark.read.parquet(facts)).collect()}
     assert got == {new: (1, 1, 0, 0, 0), old: (4, 2, 0, 2, 1)}
+
+
+def test_replaced_tables_and_old_files_are_read(spark, tmp_path):
+    # Made-up loads. The table is one file, replaced by a larger one of the same name.
+    table = tmp_path / "landed_places.parquet"
+    for n in (1, 3):
+        pq.write_table(pa.table({"raw_data": ['{"id": "a"}'] * n, "ingested_at": [DAY] * n}), table)
+        assert [r["rows"] for r in jobs.stream_load_monitor(spark, str(tmp_path)).collect()] == [n]
+    folder, out = tmp_path / "folder", str(tmp_path / "out")
+    folder.mkdir()
+    for i, age_days in enumerate((0, 30)):
+        pq.write_table(pa.table({"n": [i]}), folder / f"{i}.parquet")
+        os.utime(folder / f"{i}.parquet", (1.7e9 - age_days * 86400,) * 2)
+        runner.append_to_files(runner.table_stream(spark, str(folder)), out, str(tmp_path / "ckpt"))
+    assert spark.read.parquet(out).count() == 2
