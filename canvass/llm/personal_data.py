@@ -32,8 +32,9 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret", "login", "iban")
 
 #: Words that announce a secret value.
-SECRET_CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "api-key",
-               "access_key", "private_key")
+SECRET_CUES = ("token", "secret", "api_key", "apikey", "api-key", "access_key", "private_key")
+#: Words that announce a value which people choose, so it may be short and have any marks.
+PASSWORD_CUES = ("password", "passwd")
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -43,8 +44,18 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 NUMBER = re.compile("[0-9]+")
 SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9_+/=.-]{16,})""")
+PASSWORD = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"'<>]{3,}[^\s"'<>.,;:)\]}]))""")
 LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+(?=@)")
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Length of an account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
+IBANS = {country: re.compile(rf"{country}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+         for country, length in IBAN_LENGTHS.items()}
 
 
 def anchors() -> ahocorasick.Automaton:
@@ -55,9 +66,10 @@ def anchors() -> ahocorasick.Automaton:
     for digit in "0123456789":
         automaton.add_word(digit, ("digit", 1))
         automaton.add_word(f"+{digit}", ("phone", 2))
-    for cue in SECRET_CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, ("secret", len(form)))
+    for kind, cues in (("secret", SECRET_CUES), ("password", PASSWORD_CUES)):
+        for cue in cues:
+            for form in {cue, cue.upper(), cue.capitalize()}:
+                automaton.add_word(form, (kind, len(form)))
     automaton.make_automaton()
     return automaton
 
@@ -90,7 +102,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
     """All spans ``(kind, start, end)``, by kind and start; end is exclusive.
 
     Spans of one kind never overlap: the leftmost match wins, and a match
-    that fails validation still covers its characters.
+    that fails validation still covers its characters, except for ``iban``.
     """
     spans: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
     end = dict.fromkeys((*KINDS, "at"), 0)  # where each kind's last match ended
@@ -108,8 +120,11 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
             if start >= end["ip"]:  # no later digit of this number starts a match either
                 end["ip"] = NUMBER.match(text, start).end()
             take("card", CARD, start, valid_card)
-            if start > 2 and text[start - 2:start].isalpha():
-                take("iban", IBAN, start - 2, valid_iban)
+            if start - 2 >= end["iban"] and (country := text[start - 2:start]).isalpha():
+                m = IBANS.get(country, IBAN).match(text, start - 2)
+                if m and valid_iban(m[0]):
+                    end["iban"] = m.end()
+                    spans["iban"].append(("iban", *m.span()))
         elif anchor == "phone":
             take("phone", PHONE, start, valid_phone)
         elif anchor == "@":
@@ -121,9 +136,10 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
                 spans["email"].append(("email", start - local, m.end()))
         elif anchor == "login":
             take("login", LOGIN, last + 1)
-        elif last + 1 >= end["secret"] and (m := SECRET.match(text, last + 1)):
+        elif last + 1 >= end["secret"] and (
+                m := (PASSWORD if anchor == "password" else SECRET).match(text, last + 1)):
             end["secret"] = m.end()
-            spans["secret"].append(("secret", *m.span(1)))
+            spans["secret"].append(("secret", *m.span(m.lastindex)))
     return [span for kind in KINDS for span in spans[kind]]
 
 

@@ -120,6 +120,16 @@ def test_masking(spark):
     assert [r["text"] for r in got] == ["Write to <email> or <phone>.", 'token = "<secret>"', None, "", "clean 12"]
 
 
+def test_short_passwords_and_account_numbers_are_found():
+    # Made-up passwords; the account numbers are published examples.
+    texts = {"password: hunter2-blue.": ["hunter2-blue"], 'PASSWORD="a b!" x': ["a b!"], "passwd=p@ss;w0rd!, ok": ["p@ss;w0rd!"],
+             "DE89370400440532013000 BIC": ["DE89370400440532013000"], "password reset": [],
+             "AB12 GB29 NWBK 6016 1331 9268 19 AND 20": ["GB29 NWBK 6016 1331 9268 19"], "DE89370400440532013001": []}
+    anchors = personal_data.anchors()
+    for text, want in texts.items():
+        assert [text[s:e] for k, s, e in personal_data.find_spans(text, anchors) if k in ("secret", "iban")] == want
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(4)
     words = {"en": ["the", "house", "with", "garden", "this"], "de": ["das", "haus", "und", "garten", "nicht"]}
