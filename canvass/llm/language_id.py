@@ -149,10 +149,11 @@ def fit_pieces(table: PieceTable, counts: dict[str, int]) -> np.ndarray:
 def sample_by_language(labelled: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` rows of each language, picked by a hash of the text.
 
-    The share to take comes from the language's count, so no group is gathered.
+    The share to take comes from the language's number of distinct texts, so no
+    group is gathered and copies do not crowd out other texts.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("_n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     return (rows.join(F.broadcast(counts), "lang")  # a row per language
             .where(draw < per_language / F.col("_n")).select("lang", "text"))

@@ -130,6 +130,12 @@ def test_short_passwords_and_account_numbers_are_found():
         assert [text[s:e] for k, s, e in personal_data.find_spans(text, anchors) if k in ("secret", "iban")] == want
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rows = spark.range(60_000).select(F.lit("en").alias("lang"), F.when(F.col("id") < 400, F.concat(
+        F.lit("text "), "id")).otherwise("copy").alias("text"))
+    assert 50 < language_id.sample_by_language(rows, 100).where("text != 'copy'").count() < 200
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(4)
     words = {"en": ["the", "house", "with", "garden", "this"], "de": ["das", "haus", "und", "garten", "nicht"]}
