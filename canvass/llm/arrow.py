@@ -11,18 +11,19 @@ import pyarrow as pa
 SLICE_BYTES = 8_000_000
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``SLICE_BYTES`` of text.
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about ``size`` bytes of text.
 
     A single text above that size forms a piece of its own.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.column(text).nbytes, 1)))
+        rows = max(1, int(batch.num_rows * size / max(batch.column(text).nbytes, 1)))
         for start in range(0, batch.num_rows, rows):
             piece = batch.slice(start, rows)
-            if piece.num_rows > 1 and piece.column(text).nbytes > 4 * SLICE_BYTES:
+            if piece.num_rows > 1 and piece.column(text).nbytes > 4 * size:
                 yield from (piece.slice(i, 1) for i in range(piece.num_rows))
             else:
                 yield piece
