@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.operators import anomaly
+from canvass.operators import anomaly, cover, timeline
 from canvass.operators import dedupe as D
 from canvass.operators import grid as G
 from canvass.operators import history as H
@@ -427,3 +427,20 @@ def area_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.review_growth(A.documents(T.archive_listing(spark, data_dir)))
+
+
+# -- leads over time and searches to skip ------------------------------------------------
+
+CALLS_PER_DAY = 6
+
+
+def daily_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.daily_call_plan(T.landed_places(spark, data_dir), CALLS_PER_DAY)
+
+
+def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.coverage_history(T.landed_places(spark, data_dir))
+
+
+def skippable_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cover.skippable_searches(T.archive_listing(spark, data_dir))
