@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.functions.numeric import wall_clock
 from canvass.operators import anomaly, cover, timeline
 from canvass.operators import dedupe as D
 from canvass.operators import grid as G
@@ -30,11 +31,13 @@ from canvass.plans import crawl
 from canvass.plans.daily import run_daily
 from canvass.plans.ingest import ArchiveLoader
 from canvass.plans.publish import publish_layers as publish
+from canvass.plans.quarantine import judged_leads
+from canvass.plans.quarantine import quarantine_and_export as export_accepted
 from canvass.session import checkpoint_root, durable, state_dir, table_path, work_dir
 from canvass.sources import archive as A
 from canvass.sources import tables as T
 from canvass.sources.export import export_csv
-from canvass.sources.snapshots import SnapshotTable
+from canvass.sources.snapshots import SnapshotTable, path_exists
 from canvass.streaming import archive_stream as AS
 from canvass.streaming import load_stream as LS
 from canvass.streaming import runner
@@ -359,9 +362,15 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- loads, publishing and the daily run ------------------------------------------------
 
+def _input_state(spark: SparkSession, name: str, data_dir: str, *tables: str) -> str:
+    """The job's state folder for these tables. A replaced single-file table starts afresh."""
+    versions = "".join(runner.file_version(spark, table_path(data_dir, t)) for t in tables)
+    return state_dir(spark, name, data_dir, versions)
+
+
 def ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive files that are new since the last run and return the raw place table."""
-    loader = ArchiveLoader(spark, state_dir(spark, "ingest", data_dir))
+    loader = ArchiveLoader(spark, _input_state(spark, "place_table", data_dir, "archive_files"))
     loader.load(T.archive_listing(spark, data_dir), NOW)
     return loader.places().select("place_id", "path", "position", "business_type", "cell_id",
                                   "written_at")
@@ -378,7 +387,7 @@ def refresh_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_lead_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_daily(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir),
-                    work_dir(spark, "daily"), NOW, EXPORT_DATE)
+                    _input_state(spark, "daily_run", data_dir, "grid_cells", "archive_files"), NOW, EXPORT_DATE)
     return run.calls
 
 
@@ -444,3 +453,41 @@ def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skippable_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return cover.skippable_searches(T.archive_listing(spark, data_dir))
+
+
+# -- crawling, loading and exporting in one go -------------------------------------------
+
+LOADED_UNTIL = dt.datetime(2026, 7, 1)
+
+
+def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files written until :data:`LOADED_UNTIL`, then, in a run of its
+    own, all that came later; return the places that the second run changed."""
+    listing, root = T.archive_listing(spark, data_dir), work_dir(spark, "new_files")
+    ArchiveLoader(spark, root).load(listing.where(F.col("written_at") <= wall_clock(LOADED_UNTIL)), LOADED_UNTIL)
+    return ArchiveLoader(spark, root).load_and_report(listing, NOW)
+
+
+def crawl_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every open search, archive the replies and load them; return the
+    places they hold. A later run over the same tables finds nothing open."""
+    root = _input_state(spark, "crawl", data_dir, "grid_cells", "archive_files", "landed_places")
+    folder = f"{root}/raw/{CRAWL_RUN_DATE}/{CRAWL_RUN_ID}"
+    cells, listing = T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir)
+
+    def new_files() -> DataFrame:
+        return crawl.read_replies(spark, folder) if path_exists(spark, folder) else listing.limit(0)
+
+    pending = durable(search.plan_crawl(cells, search.searched_pairs(listing).unionByName(
+        search.searched_pairs(new_files()))))
+    if not pending.isEmpty():
+        known = crawl.answer_from_places(pending, _known_places(spark, data_dir)).withColumnRenamed("body", "known")
+        crawl.crawl_searches(durable(pending.join(known, ["cell_id", "business_type"])), crawl.known_places_service,
+                             root, CRAWL_RUN_DATE, CRAWL_RUN_ID)
+    ArchiveLoader(spark, f"{root}/places").load(new_files(), NOW)
+    return crawl.found_places(new_files())
+
+
+def quarantine_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set faulty leads aside, export the call list of the others, and say which is which."""
+    return judged_leads(export_accepted(_leads(spark, data_dir), state_dir(spark, "quarantine", data_dir), EXPORT_DATE))

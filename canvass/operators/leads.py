@@ -146,14 +146,18 @@ def callable_leads(leads: DataFrame) -> DataFrame:
     return leads.where(F.col("has_phone"))
 
 
-def call_list(leads: DataFrame, nulls_last: bool = False) -> DataFrame:
-    """Callable leads with their 1-based call-list ``rank``."""
+def ranked_calls(leads: DataFrame, nulls_last: bool = False) -> DataFrame:
+    """Callable leads with their ``place_id`` and 1-based call-list ``rank``."""
     calls = callable_leads(leads).select(
         "place_id", "name", "area", "city", "business_type",
         F.col("phone_clean").alias("phone"), "rating", "review_count", "priority_tier",
         "website", "google_maps_url")
-    ranked = global_rank(calls, call_order(nulls_last), "rank")
-    return ranked.select("rank", *CALL_COLUMNS)
+    return global_rank(calls, call_order(nulls_last), "rank")
+
+
+def call_list(leads: DataFrame, nulls_last: bool = False) -> DataFrame:
+    """Callable leads with their 1-based call-list ``rank``."""
+    return ranked_calls(leads, nulls_last).select("rank", *CALL_COLUMNS)
 
 
 def top_per_group(calls: DataFrame, group: str = "area", k: int = 5) -> DataFrame:

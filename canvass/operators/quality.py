@@ -42,12 +42,19 @@ class Rule:
     ``metric`` builds an aggregate expression over the table; ``passes``
     turns the measured value into a boolean (a NULL value fails).
     ``grouped`` rules are measured by counting repeated values of a column.
+    ``broken`` tells for rules on single rows whether a row breaks them.
     """
 
     name: str
     metric: Callable[[], Column] | None
     passes: Callable[[Column], Column]
     grouped_column: str | None = field(default=None)
+    broken: Callable[[], Column] | None = field(default=None)
+
+
+def row_rule(name: str, broken: Callable[[], Column]) -> Rule:
+    """A rule that no row may break; its metric counts the rows that do."""
+    return Rule(name, lambda: F.count_if(broken()), _zero, broken=broken)
 
 
 def _zero(v: Column) -> Column:
@@ -60,7 +67,7 @@ def row_count(name: str = "row_count") -> Rule:
 
 def missing(col: str, name: str | None = None) -> Rule:
     """Rows where ``col`` is NULL (an empty string is not missing)."""
-    return Rule(name or f"missing_{col}", lambda: F.count_if(F.col(col).isNull()), _zero)
+    return row_rule(name or f"missing_{col}", lambda: F.col(col).isNull())
 
 
 def duplicates(col: str, name: str | None = None) -> Rule:
@@ -70,31 +77,33 @@ def duplicates(col: str, name: str | None = None) -> Rule:
 
 def allowed_values(col: str, values, name: str) -> Rule:
     """Rows whose non-NULL value is outside ``values``."""
-    return Rule(name, lambda: F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*values)), _zero)
+    return row_rule(name, lambda: F.col(col).isNotNull() & ~F.col(col).isin(*values))
 
 
 def blocked_values(col: str, values, name: str) -> Rule:
     """Rows whose value is one of ``values``."""
-    return Rule(name, lambda: F.count_if(F.col(col).isin(*values)), _zero)
+    return row_rule(name, lambda: F.col(col).isin(*values))
 
 
 def min_length(col: str, n: int, name: str) -> Rule:
     """Rows whose non-NULL value has fewer than ``n`` characters."""
-    return Rule(name, lambda: F.count_if(F.length(F.col(col)) < n), _zero)
+    return row_rule(name, lambda: F.length(F.col(col)) < n)
 
 
 def value_range(col: str, lo: float, hi: float, name: str) -> Rule:
     """Rows whose non-NULL value is outside ``[lo, hi]``."""
-    return Rule(name, lambda: F.count_if(~F.col(col).between(lo, hi)), _zero)
+    return row_rule(name, lambda: ~F.col(col).between(lo, hi))
 
 
 def pattern_share(col: str, regex: str, max_pct: float, name: str) -> Rule:
     """Percentage of all rows whose non-NULL value does not match ``regex``;
     passes below ``max_pct``. NULL (and failing) on an empty table."""
-    def metric():
-        bad = F.count_if(F.col(col).isNotNull() & ~F.col(col).rlike(regex))
-        return F.try_divide(F.lit(100.0) * bad, F.count(F.lit(1)))
-    return Rule(name, metric, lambda v: v < max_pct)
+    def broken() -> Column:
+        return F.col(col).isNotNull() & ~F.col(col).rlike(regex)
+
+    def metric() -> Column:
+        return F.try_divide(F.lit(100.0) * F.count_if(broken()), F.count(F.lit(1)))
+    return Rule(name, metric, lambda v: v < max_pct, broken=broken)
 
 
 def freshness(col: str, now: dt.datetime, max_hours: float, name: str = "freshness") -> Rule:
@@ -132,6 +141,14 @@ def run_checks(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
+def failed_checks(rules: list[Rule]) -> Column:
+    """Names of the rules that a row breaks by itself, in alphabetical order,
+    joined by commas; null if it breaks none. Rules on whole tables are left out."""
+    by_name = {r.name: r.broken for r in rules if r.broken}
+    names = F.array_compact(F.array(*(F.when(by_name[n](), F.lit(n)) for n in sorted(by_name))))
+    return F.when(F.size(names) > 0, F.array_join(names, ","))
+
+
 def enforce(results: DataFrame) -> list:
     """Report every result, then raise :class:`QualityGateError` on any failure.
 
