@@ -13,12 +13,13 @@ reproducible; a deployment passes its own to the underlying operators.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.numeric import wall_clock
-from canvass.operators import anomaly, cover, timeline
+from canvass.operators import anomaly, areas, cover, timeline
 from canvass.operators import dedupe as D
 from canvass.operators import grid as G
 from canvass.operators import history as H
@@ -42,6 +43,8 @@ from canvass.streaming import archive_stream as AS
 from canvass.streaming import load_stream as LS
 from canvass.streaming import runner
 
+log = logging.getLogger(__name__)
+
 # Clock and report parameters of the jobs below.
 NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
 AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -491,3 +494,64 @@ def crawl_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set faulty leads aside, export the call list of the others, and say which is which."""
     return judged_leads(export_accepted(_leads(spark, data_dir), state_dir(spark, "quarantine", data_dir), EXPORT_DATE))
+
+
+# -- corrections ----------------------------------------------------------------------------
+
+UNDO_FROM, UNDO_UNTIL = dt.datetime(2026, 4, 1), dt.datetime(2026, 7, 1)
+REPAIRED_AT = dt.datetime(2027, 2, 1)
+
+
+def fill_missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged places with all areas that can be filled in, check them, and report what was filled."""
+    filled, report = areas.fill_missing_areas(latest_per_key(spark, data_dir))
+    table = SnapshotTable(spark, state_dir(spark, "filled_places", data_dir))
+    table.write(filled)
+    for row in Q.validate_staging(table.read()).collect():
+        log.info("filled places: %s %s %s", row["check"], row["value"], row["outcome"])
+    return report
+
+
+def undo_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the loads of a period out of the raw place table and rebuild leads and marts from it."""
+    root = state_dir(spark, "corrected", data_dir)
+    after, changes = H.undo_loads(T.landed_places(spark, data_dir), UNDO_FROM, UNDO_UNTIL)
+    table = SnapshotTable(spark, f"{root}/raw_places")
+    table.write(after)
+    publish(table.read().select("raw_data", "ingested_at"), f"{root}/prod")
+    return changes
+
+
+def repair_place_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge places into the raw place table that the archive has newer, and return them."""
+    table = SnapshotTable(spark, work_dir(spark, "repaired"))
+    table.write(H.replay_loads(T.landed_places(spark, data_dir)))
+    archived = ArchiveLoader(spark, _input_state(spark, "place_table", data_dir, "archive_files"))
+    archived.load(T.archive_listing(spark, data_dir), NOW)
+    late = durable(H.outdated_places(table.read(), archived.places()))
+    if not late.isEmpty():
+        repaired = late.select("place_id", "raw_data", wall_clock(REPAIRED_AT).alias("ingested_at"))
+        table.write(H.merge_load(table.read(), repaired))
+    return late.drop("raw_data")
+
+
+def extend_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the cells that survey areas and seeds want to the crawl work list, and return them."""
+    grid = T.grid_cells(spark, data_dir)
+    added = durable(G.extend_grid(T.survey_areas(spark, data_dir), T.search_seeds(spark, data_dir), grid))
+    SnapshotTable(spark, state_dir(spark, "work_list", data_dir)).write(grid.unionByName(added.select(grid.columns)))
+    return added
+
+
+# -- where further searches pay off ------------------------------------------------------
+
+def rank_pending_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.rank_pending_searches(T.grid_cells(spark, data_dir), T.archive_listing(spark, data_dir))
+
+
+def hidden_place_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.hidden_place_estimate(T.archive_listing(spark, data_dir))
+
+
+def reply_format_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.reply_fields(T.archive_listing(spark, data_dir))

@@ -131,3 +131,19 @@ def cover_polygon(regions: DataFrame, name: str = "area_name", ring: str = "ring
     inside = centred.where(point_in_ring(F.col("_ring"), F.col("lng"), F.col("lat")))
     return inside.select(F.col("_name").alias(name),
                          Lattice.cell_id(F.col("q"), F.col("r")).alias("cell_id"), "lat", "lng")
+
+
+def extend_grid(regions: DataFrame, seeds: DataFrame, grid: DataFrame, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
+    """Cells wanted by regions or seeds whose ground ``grid (lat, lng)`` does not cover.
+
+    A cell is covered when the centre of a grid row lies in it, whatever the
+    row calls its cell. Counts the regions and seeds that want each cell.
+    """
+    none = F.lit(0).cast("bigint")
+    wanted = cover_polygon(regions, lattice=lattice).groupBy("cell_id").agg(
+        F.first("lat").alias("lat"), F.first("lng").alias("lng"), F.count_distinct("area_name").alias("n_areas"), none.alias("n_seeds")
+    ).unionByName(cover_seeds(seeds, lattice).select("cell_id", "lat", "lng", none.alias("n_areas"), "n_seeds"))
+    covered = assign_cells(grid.select("lat", "lng"), "lat", "lng", lattice).select("cell_id").distinct()
+    return wanted.groupBy("cell_id").agg(
+        F.first("lat").alias("lat"), F.first("lng").alias("lng"), F.sum("n_areas").alias("n_areas"),
+        F.sum("n_seeds").alias("n_seeds")).join(covered, "cell_id", "left_anti")

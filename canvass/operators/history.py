@@ -190,3 +190,35 @@ def merge_load(target: DataFrame, batch: DataFrame) -> DataFrame:
     same = F.col("place_id").eqNullSafe(F.col("_id")) \
         & (F.col("place_id").isNotNull() | F.col("ingested_at").eqNullSafe(F.col("_at")))
     return target.join(loaded, same, "left_anti").unionByName(reduced)
+
+
+# -- correcting the raw place table ---------------------------------------------------
+
+def undo_loads(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The raw place table without the loads from ``start`` up to ``end``, and what changes.
+
+    Places whose document came from such a load get the newest one of the
+    other loads ('restored'), or leave the table ('removed').
+    """
+    bad = (F.col("ingested_at") >= _lit_ts(start)) & (F.col("ingested_at") < _lit_ts(end))
+    after = replay_loads(raw.where(~bad))
+    undone = replay_loads(raw).where(bad & F.col("place_id").isNotNull()).select(
+        "place_id", F.col("ingested_at").alias("undone_at"))
+    restored = after.select("place_id", F.col("ingested_at").alias("restored_at"), "raw_data")
+    changes = undone.join(restored, "place_id", "left").select(
+        "place_id", F.when(F.col("restored_at").isNull(), "removed").otherwise("restored").alias("change"),
+        "undone_at", "restored_at", "raw_data")
+    return after, changes
+
+
+def outdated_places(table: DataFrame, archived: DataFrame) -> DataFrame:
+    """Places that the raw place table lacks, or has older than the archive.
+
+    ``archived`` has each place's newest document in the archive, with its
+    ``path`` and ``written_at``; the result keeps its ``raw_data``.
+    """
+    loaded = table.where(F.col("place_id").isNotNull()).select("place_id", F.col("ingested_at").alias("loaded_at"))
+    late = F.col("loaded_at").isNull() | (F.col("loaded_at") < F.col("written_at"))
+    return archived.join(loaded, "place_id", "left").where(late).select(
+        "place_id", F.when(F.col("loaded_at").isNull(), "missing").otherwise("outdated").alias("problem"),
+        "path", "written_at", "loaded_at", "raw_data")

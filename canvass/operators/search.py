@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.numeric import ratio_half_up, wall_clock
+from canvass.operators.ranking import global_rank
 from canvass.operators.spatial import nearest_distance, radius_join
 from canvass.session import durable
 from canvass.sources import archive as A
@@ -257,3 +258,49 @@ def review_growth(docs: DataFrame) -> DataFrame:
     gained = F.col("last_reviews") - F.col("first_reviews")
     days = F.datediff("last_date", "first_date")
     return ends.withColumn("reviews_per_30_days", (gained * 30).cast("double") / days)
+
+
+# -- where further searches pay off ---------------------------------------------------
+
+NEIGHBOUR_M = 2 * SEARCH_RADIUS_M  # up to here two search circles meet
+
+
+def rank_pending_searches(cells: DataFrame, listing: DataFrame, radius_m: float = NEIGHBOUR_M) -> DataFrame:
+    """Open searches in the order of the places that they should find.
+
+    That is the mean of the largest replies to past searches of the same type
+    nearby, or without any nearby, to all past searches of the type.
+    """
+    past = durable(cap_saturation(listing).join(distinct_cells(cells), "cell_id").select(
+        "business_type", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"), F.col("max_results").alias("found")))
+    pending = durable(plan_crawl(cells, listing))
+    near = radius_join(pending, past, radius_m, ("lat", "lng"), ("c_lat", "c_lng"), ["business_type"]) \
+        .groupBy("cell_id", "business_type").agg(F.count(F.lit(1)).alias("neighbours"), F.avg("found").alias("nearby"))
+    usual = past.groupBy("business_type").agg(F.avg("found").alias("usual"))
+    expected = pending.join(near, ["cell_id", "business_type"], "left").join(F.broadcast(usual), "business_type", "left") \
+        .select("cell_id", "business_type", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+                F.coalesce("nearby", "usual").alias("expected_places"))
+    order = [F.desc_nulls_last("expected_places"), F.asc("cell_id"), F.asc("business_type")]
+    return global_rank(expected, order).select(
+        "rank", "cell_id", "business_type", "neighbours", "expected_places")
+
+
+def hidden_place_estimate(listing: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
+    """How many places searches that hit the result cap have probably never shown.
+
+    Each archived reply is one look at the same spot. Places seen only once,
+    measured against those seen twice, tell how many were never seen (the
+    bias-corrected Chao2 estimate). Searches looked at once are left out.
+    """
+    rows = durable(A.parsed_once(listing).where(F.col("state") != A.BAD)
+                   .select("path", "cell_id", "business_type", "first_row", "n_docs", "place_id"))
+    search = ["cell_id", "business_type"]
+    runs = rows.groupBy(*search).agg(F.count_if("first_row").alias("runs"), F.bool_or(F.col("n_docs") == cap).alias("capped"))
+    looks = rows.where(F.col("place_id").isNotNull()).select(*search, "path", "place_id").distinct() \
+        .groupBy(*search, "place_id").agg(F.count(F.lit(1)).alias("looks"))
+    seen = looks.groupBy(*search).agg(
+        F.count(F.lit(1)).alias("seen_places"), F.count_if(F.col("looks") == 1).alias("seen_once"),
+        F.count_if(F.col("looks") == 2).alias("seen_twice"))
+    once, runs_made = F.col("seen_once"), F.col("runs")
+    return (runs.where("runs >= 2 AND capped").drop("capped").join(seen, search, "left").fillna(0)
+            .withColumn("hidden_places", (runs_made - 1) / runs_made * once * (once - 1) / (2 * (F.col("seen_twice") + 1))))

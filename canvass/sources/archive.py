@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.documents import doc_field, json_array
+from canvass.session import durable
 
 LISTING_COLUMNS = ["path", "cell_id", "business_type", "run_date", "written_at", "size_bytes"]
 
@@ -201,3 +202,38 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
                      F.col("_metadata.file_modification_time").alias("mtime"),
                      F.col("_metadata.file_size").alias("file_size")))
     return archive_listing_of(files)
+
+
+# -- the format of replies ------------------------------------------------------------------
+
+KINDS = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
+
+def reply_fields(listing: DataFrame) -> DataFrame:
+    """Every field in the documents of good files, with the kinds of its values.
+
+    Fields of inner objects count too, named by the path to them; what is in
+    inner arrays does not. Goes one level deeper at a time, until no object is
+    left. ``documents`` counts the elements with the field and kind, and the
+    dates are those of their first and last files.
+    """
+    spark = listing.sparkSession
+    files = listing.groupBy("path").agg(F.first("run_date").alias("run_date"), F.first("body").alias("body"))
+    level = files.select("run_date", F.lit("").alias("within"), F.explode(json_array("body")).alias("doc"))
+    counts = None
+    while True:
+        entries = level.lateralJoin(spark.tvf.variant_explode(F.col("doc").outer())).where("key IS NOT NULL")
+        kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+        named = F.create_map(*(F.lit(x) for pair in KINDS.items() for x in pair))
+        entries = durable(entries.select(
+            "run_date", F.concat("within", "key").alias("field"), F.coalesce(named[kind], F.lit("number")).alias("value_type"),
+            F.when(kind == "OBJECT", F.col("value")).alias("value")))
+        found = entries.groupBy("field", "value_type").agg(
+            F.count(F.lit(1)).alias("documents"), F.min("run_date").alias("first_date"), F.max("run_date").alias("last_date"))
+        counts = found if counts is None else counts.unionByName(found)
+        level = entries.where("value_type = 'object'").select("run_date", F.concat("field", F.lit(".")).alias("within"), F.col("value").alias("doc"))
+        if level.isEmpty():
+            break
+    # A key that holds a dot can give the same name on two levels.
+    return counts.groupBy("field", "value_type").agg(
+        F.sum("documents").alias("documents"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))

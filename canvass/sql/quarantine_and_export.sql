@@ -10,7 +10,7 @@ WITH judged AS (
         CASE WHEN business_status NOT IN ('OPERATIONAL', 'CLOSED_TEMPORARILY') THEN 'invalid_status' END,
         CASE WHEN rating < 0 OR rating > 5 THEN 'rating_range' END,
         CASE WHEN NOT regexp_full_match(phone_clean, '\+91[0-9]{10}') THEN 'phone_format_pct' END
-    ], x -> x IS NOT NULL)), ','), '') AS failed_checks
+    ], lambda x: x IS NOT NULL)), ','), '') AS failed_checks
     FROM leads
 )
 SELECT place_id, failed_checks,
