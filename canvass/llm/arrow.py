@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts turned into Python objects at a time; bounds a worker's memory.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
@@ -27,6 +27,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
                 yield from (piece.slice(i, 1) for i in range(piece.num_rows))
             else:
                 yield piece
+    # The process goes on to other tasks and stages: give back what Arrow holds in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def texts(batch: pa.RecordBatch, text: str = "text") -> list[str]:

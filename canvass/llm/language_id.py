@@ -244,13 +244,16 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None,
                     min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text has a language with at least ``min_score``.
 
-    All columns stay as they are. Rows without any letter go.
+    All columns stay as they are. Rows without any letter go. Without a model
+    no language can be told apart, and all other rows stay.
     """
     def run(batches):
         predict = predictor(model)
         for batch in slices(batches):
-            best, score = predict(texts(batch))
-            keep = [b != UNDETERMINED and s >= min_score for b, s in zip(best, score)]
+            if model is None:
+                keep = [any(map(str.isalpha, t)) for t in texts(batch)]
+            else:
+                keep = [b != UNDETERMINED and s >= min_score for b, s in zip(*predict(texts(batch)))]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ SAMPLE = 3000
 FEATURES = 2**15
 FIT_STEPS = 100
 PENALTY = 6e-5  # keeps words that few labelled documents hold from deciding
-MAX_ROUNDS = 100
+MAX_ROUNDS = 50
 TOLERANCE = 1e-3  # of all tokens, and the least that a round must gain
 
 
@@ -120,9 +121,10 @@ def domain_posteriors(docs: DataFrame, model: DomainClassifier) -> DataFrame:
 
 
 def rate_of(steps: list[np.ndarray]) -> Column:
-    """A document's rate after the given gradient steps, from its posteriors alone.
+    """A document's rate after the given gradient steps, from its posteriors and ``least`` rate.
 
-    Starts at 1; each step moves the rate along the posteriors and cuts it off at 0.
+    Starts at 1; each step moves the rate along the posteriors, and no further
+    down than the least rate.
     """
     if not steps:
         return F.lit(1.0)
@@ -132,54 +134,61 @@ def rate_of(steps: list[np.ndarray]) -> Column:
         change = F.lit(0.0)
         for d in range(len(steps[0])):
             change = change + F.col("posteriors")[d] * step[d]
-        return F.greatest(F.lit(0.0), rate + change)
+        return F.greatest(F.col("least"), rate + change)
 
     return F.aggregate(taken, F.lit(1.0), move)
 
 
 def fit_rates(documents: DataFrame, shares: list[float], tokens: float | None = None) -> DataFrame:
-    """Add ``rate`` to ``(n_tokens, posteriors)`` so that domains match their shares.
+    """Add ``rate`` to ``(n_tokens, posteriors, least)`` so that domains match their
+    shares. No rate is below ``least``, which is 1 at most.
 
     ``tokens`` is the wanted size of the mix, by default that of the input.
     Each round moves the rates along the gradient, scaled by the spread of the
-    documents whose rate is not cut off at 0. A step that does not help is
-    halved. The state between rounds is one small vector per step, whatever the
-    number of documents. If the targets are out of reach, the rates come as
-    close as least squares allow.
+    documents whose rates are free to move, and takes the best of a few step
+    lengths. The last one tried is short enough to help always. The state
+    between rounds is one small vector per step, whatever the number of
+    documents. If the targets are out of reach, the rates come as close as
+    least squares allow.
     """
     size = len(shares)
     p, n = F.col("posteriors"), F.col("n_tokens")
 
-    def measure(rate: Column) -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens per domain, and the joint spread of documents in use."""
-        used = documents.select("posteriors", "n_tokens", rate.alias("rate"))
-        inside = F.when(F.col("rate") > 0, n).otherwise(0)
-        row = used.agg(*(F.sum(n * F.col("rate") * p[d]) for d in range(size)),
-                       *(F.sum(inside * p[i] * p[j]) for i in range(size) for j in range(size))).first()
-        sums = np.array([v or 0.0 for v in row])
-        return sums[:size], sums[size:].reshape(size, size)
+    def reach(steps: list[list[np.ndarray]]) -> np.ndarray:
+        """Expected tokens per domain after each of the given series of steps."""
+        rates = documents.select("posteriors", "n_tokens", *(rate_of(s).alias(f"rate{i}") for i, s in enumerate(steps)))
+        row = rates.agg(*(F.sum(n * F.col(f"rate{i}") * p[d]) for i in range(len(steps)) for d in range(size))).first()
+        return np.array([v or 0.0 for v in row]).reshape(-1, size)
 
-    reached, spread = measure(F.lit(1.0))
+    def spread(steps: list[np.ndarray], missing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Joint spread of the posteriors of all documents, and of those free to move."""
+        pull = reduce(Column.__add__, (p[d] * float(m) for d, m in enumerate(missing)))
+        rated = documents.select("posteriors", "n_tokens", ((rate_of(steps) > F.col("least")) | (pull > 0)).alias("free"))
+        weights = n, F.when(F.col("free"), n).otherwise(0)
+        row = rated.agg(*(F.sum(w * p[i] * p[j]) for w in weights for i in range(size) for j in range(size))).first()
+        return tuple(np.array([v or 0.0 for v in row]).reshape(2, size, size))
+
+    steps: list[np.ndarray] = []
+    reached = reach([steps])[0]
     if not reached.any():
         return documents.withColumn("rate", F.lit(1.0))
     total = tokens or float(reached.sum())
     wanted = np.array(shares) / sum(shares) * total
-    steps: list[np.ndarray] = []
-    loss, least = float(np.square(wanted - reached).sum()), (TOLERANCE * total)**2
-    step = np.linalg.pinv(spread, rcond=1e-9, hermitian=True) @ (wanted - reached)
     for _ in range(MAX_ROUNDS):
-        if loss <= least or not np.abs(step).max() > TOLERANCE:
+        missing = wanted - reached
+        loss = float(np.square(missing).sum())
+        if loss <= (TOLERANCE * total)**2:
             break
-        reached, spread = measure(rate_of([*steps, step]))
-        now = float(np.square(wanted - reached).sum())
-        if now >= loss:
-            step = step / 2
-            continue
-        steps.append(step)
-        gained, loss = 1 - now / loss, now
-        if gained < TOLERANCE:
+        every, free = spread(steps, missing)
+        newton = np.linalg.pinv(free, rcond=1e-9, hermitian=True) @ missing
+        tried = [newton, newton / 2, newton / 8, missing / np.linalg.eigvalsh(every)[-1]]
+        results = reach([[*steps, step] for step in tried])
+        losses = np.square(wanted - results).sum(axis=1)
+        best = int(losses.argmin())
+        if losses[best] > loss * (1 - TOLERANCE):
             break
-        step = np.linalg.pinv(spread, rcond=1e-9, hermitian=True) @ (wanted - reached)
+        steps.append(tried[best])
+        reached = results[best]
     return documents.withColumn("rate", rate_of(steps))
 
 
@@ -190,36 +199,30 @@ def domains_of(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain"))
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame,
-                  targets: dict[str, float] | None = None) -> DataFrame:
+def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None,
+                  whole: str | None = None) -> DataFrame:
     """Rates that mix ``docs`` to the target shares of their domains.
 
     Returns ``doc_id, n_tokens, posteriors, rate`` for every row; posteriors
     are in the order of ``targets``. Null and empty texts have no tokens, the
-    posteriors of the average document, and a rate like any other.
+    posteriors of the average document, and a rate like any other. Repeated
+    rows get equal rates.
+
+    If a domain is to stay ``whole``, documents that most likely belong to it
+    get a rate of 1 or more, and the size of the mix follows from its tokens.
+    The other documents make up for what those hold of other domains, as far
+    as they can.
     """
     targets = targets or TARGETS
     model = fit_classifier(docs, labels, list(targets))
-    return fit_rates(durable(domain_posteriors(docs, model)), list(targets.values()))
-
-
-def seen_once(rates: DataFrame, domain: int) -> DataFrame:
-    """Scale all rates so that text of a domain is seen once on average.
-
-    Shares of domains stay as they are; only the size of the mix changes. So
-    the documents that matter most are neither thinned out nor repeated.
-    """
-    tokens = F.col("n_tokens") * F.col("posteriors")[domain]
-    mean = rates.agg(F.sum(F.col("rate") * tokens) / F.sum(tokens)).first()[0]
-    return rates.withColumn("rate", F.col("rate") / mean + 1e-9) if mean else rates
-
-
-def keep_whole(rates: DataFrame, domain: int) -> DataFrame:
-    """Raise rates below 1 to 1 where ``domain`` is the likeliest, so that no
-    such document is lost. Some of them are a little likely to belong to
-    another domain, so the shares of those can exceed their targets."""
-    likeliest = F.col("posteriors")[domain] >= F.array_max("posteriors")
-    return rates.withColumn("rate", F.when(likeliest, F.greatest("rate", F.lit(1.0))).otherwise(F.col("rate")))
+    known, tokens = domain_posteriors(docs, model), None
+    if whole is None:
+        known = durable(known.withColumn("least", F.lit(0.0)))
+    else:
+        share = F.col("posteriors")[list(targets).index(whole)]
+        known = durable(known.withColumn("least", F.when(share >= F.array_max("posteriors"), 1.0).otherwise(0.0)))
+        tokens = (known.agg(F.sum(F.col("n_tokens") * share)).first()[0] or 0.0) / targets[whole] * sum(targets.values())
+    return fit_rates(known, list(targets.values()), tokens).drop("least")
 
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -233,9 +236,11 @@ def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     times = F.floor(F.col("rate") + draw).cast("int")
     copies = rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).select(
         F.col("doc_id").alias("_id"), times.alias("_times"))
-    return (docs.join(copies, docs["doc_id"] == copies["_id"], "left")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1)))))
-            .select(docs.columns))
+    # All columns travel as one, so that no name can clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    return (rows.join(copies, F.col("row.doc_id") == F.col("_id"), "left")
+            .select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1)))))
+            .select("row.*"))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ they are found and never written out as pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm.vectors import distances, key_by_pivot, matrix, pick_pivots, usable_vectors
+from canvass.llm.vectors import by_length, distances, key_by_pivot, matrix, pick_pivots, usable_vectors
 from canvass.operators.dedupe import connected_components
 from canvass.session import durable, table_path
 
@@ -57,18 +59,9 @@ def compare_part(cosine: float):
     return compare
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """Link vectors whose cosine is at least ``cosine``, greater than 0.
-
-    Returns one row per row of ``embeddings``: ``vec_id``; ``n_links``, the
-    number of other vectors linked directly; ``component_id``, the smallest id
-    reachable over links; and ``kept``, true for one vector of each component.
-    Vectors that are null, zero, of unusual length, or hold null or non-finite
-    components link with nothing. ``vec_id`` must be unique.
-    """
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    vectors = usable_vectors(embeddings).withColumn("_norm", norm).where("_norm > 0").select(
-        "vec_id", F.transform("vector", lambda x: x / F.col("_norm")).alias("vector"))
+def link_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
+    """Links among equally long vectors of length one, as counted in each part:
+    ``vec_id``, ``links`` and ``root``, a smaller id it is linked with over others."""
     radius = np.sqrt(2 - 2 * cosine) + 1e-9
     chosen = pick_pivots(vectors, PIVOTS)
     pivots = chosen if len(chosen) else np.zeros((1, 1))
@@ -93,8 +86,23 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     home = keyed.select("vec_id", "vector", "cell", "part",
                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     keys = ["cell", "part", "block"]
-    found = durable(home.groupBy(*keys).cogroup(visitors.groupBy(*keys)).applyInPandas(
+    return durable(home.groupBy(*keys).cogroup(visitors.groupBy(*keys)).applyInPandas(
         compare_part(cosine), "vec_id bigint, links bigint, root bigint"))
+
+
+def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """Link vectors whose cosine is at least ``cosine``, greater than 0.
+
+    Returns one row per row of ``embeddings``: ``vec_id``; ``n_links``, the
+    number of other vectors linked directly; ``component_id``, the smallest id
+    reachable over links; and ``kept``, true for one vector of each component.
+    Only vectors of equal length are compared. Those that are null, zero, or
+    hold null or non-finite components link with nothing. ``vec_id`` must be unique.
+    """
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    vectors = usable_vectors(embeddings).withColumn("_norm", norm).where("_norm > 0").select(
+        "vec_id", F.transform("vector", lambda x: x / F.col("_norm")).alias("vector"))
+    found = reduce(DataFrame.unionByName, [link_vectors(v, cosine) for v in by_length(vectors)])
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     joined = connected_components(found.where("vec_id != root").select(
         F.col("vec_id").alias("src"), F.col("root").alias("dst")))

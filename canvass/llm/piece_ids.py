@@ -26,7 +26,7 @@ from canvass.llm.arrow import numbered, slices, texts
 from canvass.llm.vocabulary import SPACE, Vocabulary, load_vocabulary
 from canvass.session import table_path
 
-MEMO_UNITS = 200_000  # words whose ids a task remembers
+MEMO_UNITS = 150_000  # words whose ids a task remembers, and as many older ones
 MEMO_PAIRS = 300_000
 TAIL = 4  # last letters by which the longest possible piece is looked up
 #: If no piece joins letters or digits with other characters, all paths meet
@@ -48,6 +48,7 @@ class Encoder:
                 self.reach[tail] = max(len(piece), self.reach.get(tail, 0))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.units: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self.splits = all(map(UNITS.fullmatch, self.ids))
 
     def merged(self, letters: str) -> list[str]:
@@ -110,18 +111,25 @@ class Encoder:
                 out.extend(self.byte_ids[b] for b in piece.encode())
         return out
 
+    def ids_of(self, unit: str) -> list[int]:
+        """Ids of a unit, remembered while it keeps coming up."""
+        known = self.units.get(unit)
+        if known is None:
+            if len(self.units) >= MEMO_UNITS:
+                self.older, self.units = self.units, {}
+            known = self.older.get(unit)
+            if known is None:
+                known = self.encode_unit(unit)
+            self.units[unit] = known
+        return known
+
     def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
         marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in batch]
         cut = [UNITS.findall(m) if self.splits else [m] * bool(m) for m in marked]
         sizes = np.fromiter(map(len, cut), np.int64, len(cut))
         codes, units = numbered([u for us in cut for u in us])
-        if len(self.units) > MEMO_UNITS:
-            self.units.clear()
-        for unit in units:
-            if unit not in self.units:
-                self.units[unit] = self.encode_unit(unit)
-        found = [self.units[u] for u in units]
+        found = [self.ids_of(u) for u in units]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())
         wanted = lengths[codes]

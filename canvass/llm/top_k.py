@@ -10,12 +10,14 @@ to both sides until no vector further out can be among the best.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canvass.llm.vectors import distances, key_by_pivot, matrix, pick_pivots, usable_vectors
+from canvass.llm.vectors import by_length, distances, key_by_pivot, matrix, pick_pivots, usable_vectors
 from canvass.session import durable, table_path
 
 PIVOTS = 16
@@ -73,12 +75,17 @@ def search_part(pivots: np.ndarray, square: float, k: int):
 
 
 def top_k(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
-    """The ``k`` highest inner products of each query with all other vectors.
+    """The ``k`` highest inner products of each query with all other vectors of its length.
 
     ``vectors`` are ``vec_id, vector`` of whole numbers; ``queries`` says which
     rows ask. Returns ``query_id, rank, vec_id, score``; equal scores rank by
     ``vec_id``. A query gets fewer rows if there are fewer other vectors.
     """
+    return reduce(DataFrame.unionByName, [search_length(v, queries, k) for v in by_length(vectors)])
+
+
+def search_length(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
+    """:func:`top_k` for vectors that are all equally long."""
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     square = vectors.agg(F.max(norm)).first()[0] or 0.0
 

@@ -14,20 +14,23 @@ from canvass.session import durable
 def usable_vectors(embeddings: DataFrame, component=lambda x: x) -> DataFrame:
     """``vec_id`` and ``vector`` (array of double) of rows that can be compared.
 
-    Left out are null vectors, those holding null or non-finite components,
-    and those whose length is not the most common one. ``component`` is
-    applied to every component.
+    Left out are null and empty vectors and those holding null or non-finite
+    components. ``component`` is applied to every component.
     """
     def finite(x: Column) -> Column:
         return F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
 
     vector = F.col("embedding").cast("array<double>")
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector")) \
-        .where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & (F.size("vector") > 0))
-    usual = rows.groupBy(F.size("vector").alias("size")).count() \
-        .orderBy(F.desc("count"), F.desc("size")).first()
-    return rows.where(F.size("vector") == (usual["size"] if usual else 0)).select(
-        "vec_id", F.transform("vector", component).cast("array<double>").alias("vector"))
+    return embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector")) \
+        .where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & (F.size("vector") > 0)) \
+        .select("vec_id", F.transform("vector", component).cast("array<double>").alias("vector"))
+
+
+def by_length(vectors: DataFrame) -> list[DataFrame]:
+    """The vectors of each length, as only equally long ones can be compared.
+    Lengths are those of the models that made the vectors, so they are few."""
+    sizes = sorted(r["size"] for r in vectors.select(F.size("vector").alias("size")).distinct().collect())
+    return [vectors.where(F.size("vector") == size) for size in sizes] or [vectors]
 
 
 def pick_pivots(vectors: DataFrame, count: int) -> np.ndarray:

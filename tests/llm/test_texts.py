@@ -201,12 +201,42 @@ def test_resampling_follows_rates(spark):
 
 
 def test_good_documents_are_never_lost(spark):
-    docs = frame(spark, ["x"] * 1000)
-    good = F.col("doc_id") < 500
-    rates = docs.select("doc_id", F.lit(0.5).alias("rate"), F.when(good, F.array(F.lit(.6), F.lit(.4))).otherwise(
-        F.array(F.lit(.4), F.lit(.6))).alias("posteriors"))
-    got = mixing.resample(docs, mixing.keep_whole(rates, 0))
-    assert got.where(good).count() == 500 and 200 < got.where(~good).count() < 300
+    draw = random.Random(7)
+    words = {"good": ["clear", "useful", "fact"], "poor": ["spam", "click", "buy"], "toxic": ["vile", "awful", "bad"]}
+    domains = draw.choices(list(words), [5, 4, 1], k=400)
+    texts = [" ".join(draw.choices(words[d], k=draw.randint(5, 30))) for d in domains]
+    labels = spark.createDataFrame(list(enumerate(domains))[::2], "doc_id bigint, domain string")
+    targets = {"good": .8, "poor": .19, "toxic": .01}
+    docs = frame(spark, texts)
+    rates = mixing.mix_documents(docs, labels, targets, whole="good")
+    rows = rates.collect()
+    assert all(r["rate"] >= 1 for r, d in zip(sorted(rows, key=lambda r: r["doc_id"]), domains) if d == "good")
+    size = [sum(r["rate"] * r["n_tokens"] * r["posteriors"][d] for r in rows) for d in range(3)]
+    assert all(abs(s / sum(size) - t) < .01 for s, t in zip(size, targets.values()))
+    kept = {r["doc_id"] for r in mixing.resample(docs, rates).collect()}
+    assert kept >= {i for i, d in enumerate(domains) if d == "good"}
+
+
+def test_rates_equal_a_plain_solver(spark):
+    import numpy as np
+    draw = np.random.default_rng(3)
+    p, n = draw.dirichlet([2, 1, .5], 80), draw.integers(1, 50, 80)
+    least = (p.argmax(axis=1) == 0).astype(float)
+    docs = spark.createDataFrame([(int(a), b.tolist(), c) for a, b, c in zip(n, p, least.tolist())],
+                                 "n_tokens bigint, posteriors array<double>, least double")
+    got = mixing.fit_rates(docs, [.7, .25, .05], 2500.0).select("rate", "posteriors", "n_tokens").collect()
+    reached = sum(r["rate"] * r["n_tokens"] * np.array(r["posteriors"]) for r in got)
+    wanted, rate, a = 2500 * np.array([.7, .25, .05]), np.ones(80), (p * n[:, None]).T
+    for _ in range(200_000):  # projected gradient with a small fixed step
+        rate = np.maximum(least, rate - (a.T @ (a @ rate - wanted)) / np.linalg.norm(a, 2)**2)
+    assert np.abs(reached - a @ rate).max() < 2.5  # a thousandth of all tokens
+    assert all(r["rate"] >= float(np.argmax(r["posteriors"]) == 0) for r in got)
+
+
+def test_documents_without_known_languages_stay(spark):
+    docs = frame(spark, ["some text", "ein Text", "12 %", "", None])
+    assert language_id.fit_languages(docs) is None
+    assert [r["doc_id"] for r in language_id.keep_identified(docs, None).collect()] == [0, 1]
 
 
 @pytest.mark.parametrize("operator", [

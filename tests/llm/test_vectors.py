@@ -59,3 +59,11 @@ def test_without_usable_vectors(spark):
     assert top_k(usable_vectors(none), F.lit(True), 3).count() == 0
     assert near_vectors(none).count() == 0
     assert near_vectors(spark.createDataFrame(odd_rows(0), SCHEMA)).count() == 6
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(i, [1.0, float(i)], None) for i in range(6)] + [(10, [1.0, 2.0, 3.0], None), (20, [1.0, 2.0, 3.0], None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert {r["vec_id"] for r in near_vectors(df).where("n_links = 1 AND component_id = 10").collect()} == {10, 20}
+    found = top_k(usable_vectors(df), F.col("vec_id") % 10 == 0, 3).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 3, 1), (10, 1, 20, 14), (20, 1, 10, 14)]
