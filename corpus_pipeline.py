@@ -32,11 +32,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that good, poor and toxic text meet their
-    target shares. Good text is seen once on average, and no good document is lost."""
+    target shares. No good document is lost."""
     labels = mixing.domains_of(spark.read.parquet(table_path(data_dir, "labels")))
-    good = list(mixing.TARGETS).index("good")
-    rates = mixing.seen_once(mixing.mix_documents(docs, labels), good)
-    return mixing.resample(docs, mixing.keep_whole(rates, good))
+    return mixing.resample(docs, mixing.mix_documents(docs, labels, whole="good"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
