@@ -30,6 +30,7 @@ FEATURES = 2**15
 FIT_STEPS = 100
 PENALTY = 6e-5  # keeps words that few labelled documents hold from deciding
 MAX_ROUNDS = 50
+DAMPING = (1e-3, 1e-2, 1e-1)  # turns a step towards the plain gradient
 TOLERANCE = 1e-3  # of all tokens, and the least that a round must gain
 
 
@@ -145,8 +146,7 @@ def fit_rates(documents: DataFrame, shares: list[float], tokens: float | None =
 
     ``tokens`` is the wanted size of the mix, by default that of the input.
     Each round moves the rates along the gradient, scaled by the spread of the
-    documents whose rates are free to move, and takes the best of a few step
-    lengths. The last one tried is short enough to help always. The state
+    documents whose rates are free to move, and takes the best of a few steps. The last one tried is short enough to help always. The state
     between rounds is one small vector per step, whatever the number of
     documents. If the targets are out of reach, the rates come as close as
     least squares allow.
@@ -181,7 +181,8 @@ def fit_rates(documents: DataFrame, shares: list[float], tokens: float | None =
             break
         every, free = spread(steps, missing)
         newton = np.linalg.pinv(free, rcond=1e-9, hermitian=True) @ missing
-        tried = [newton, newton / 2, newton / 8, missing / np.linalg.eigvalsh(every)[-1]]
+        damped = [np.linalg.solve(free + d * np.trace(every) * np.eye(size), missing) for d in DAMPING]
+        tried = [*(newton / 4**k for k in range(6)), *damped, missing / np.linalg.eigvalsh(every)[-1]]
         results = reach([[*steps, step] for step in tried])
         losses = np.square(wanted - results).sum(axis=1)
         best = int(losses.argmin())
