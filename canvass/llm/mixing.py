@@ -9,13 +9,13 @@ often a document should be seen: 0 is never, 2 is twice.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.arrow import slices, texts
@@ -29,10 +29,9 @@ SAMPLE = 3000
 FEATURES = 2**15
 FIT_STEPS = 100
 PENALTY = 6e-5  # keeps words that few labelled documents hold from deciding
-MAX_ROUNDS = 50
-DAMPING = (1e-3, 1e-2, 1e-1)  # turns a step towards the plain gradient
-TOLERANCE = 1e-3  # of all tokens, and the least that a round must gain
-
+MAX_GROUPS = 10_000  # of documents that share a rate
+MAX_ROUNDS = 5000
+TOLERANCE = 1e-5  # of all tokens
 
 MARKS = re.compile(r"[^\w\s]+")
 
@@ -121,23 +120,27 @@ def domain_posteriors(docs: DataFrame, model: DomainClassifier) -> DataFrame:
         run, "doc_id bigint, n_tokens bigint, posteriors array<double>")
 
 
-def rate_of(steps: list[np.ndarray]) -> Column:
-    """A document's rate after the given gradient steps, from its posteriors and ``least`` rate.
+def projected_gradient(totals: np.ndarray, least: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Rates, none below its ``least``, that bring ``rates @ totals`` closest to ``wanted``.
 
-    Starts at 1; each step moves the rate along the posteriors, and no further
-    down than the least rate.
+    Starts at 1 and moves large groups as readily as small ones. Steps gather
+    pace until they overshoot.
     """
-    if not steps:
-        return F.lit(1.0)
-    taken = F.array(*(F.array(*(F.lit(float(g)) for g in step)) for step in steps))
-
-    def move(rate: Column, step: Column) -> Column:
-        change = F.lit(0.0)
-        for d in range(len(steps[0])):
-            change = change + F.col("posteriors")[d] * step[d]
-        return F.greatest(F.col("least"), rate + change)
-
-    return F.aggregate(taken, F.lit(1.0), move)
+    weight = np.sqrt(np.maximum(totals.sum(axis=1), 1e-9))
+    pull = totals / weight[:, None]
+    step, floor = 1 / np.linalg.norm(pull, 2)**2, least * weight
+    here, ahead, pace = weight, weight, 1.0
+    for _ in range(MAX_ROUNDS):
+        if np.abs(wanted - here @ pull).max() <= TOLERANCE * wanted.sum():
+            break
+        there = np.maximum(floor, ahead + step * (pull @ (wanted - ahead @ pull)))
+        if (ahead - there) @ (there - here) > 0:
+            ahead, pace = there, 1.0
+        else:
+            faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+            ahead, pace = there + (pace - 1) / faster * (there - here), faster
+        here = there
+    return here / weight
 
 
 def fit_rates(documents: DataFrame, shares: list[float], tokens: float | None = None) -> DataFrame:
@@ -145,52 +148,28 @@ def fit_rates(documents: DataFrame, shares: list[float], tokens: float | None =
     shares. No rate is below ``least``, which is 1 at most.
 
     ``tokens`` is the wanted size of the mix, by default that of the input.
-    Each round moves the rates along the gradient, scaled by the spread of the
-    documents whose rates are free to move, and takes the best of a few steps. The last one tried is short enough to help always. The state
-    between rounds is one small vector per step, whatever the number of
+    Documents with nearly equal posteriors and the same ``least`` share a rate.
+    The gradient needs only the expected tokens of each such group, which are
+    summed once over all documents and are exact. There are at most
+    ``MAX_GROUPS`` groups for each value of ``least``, whatever the number of
     documents. If the targets are out of reach, the rates come as close as
     least squares allow.
     """
     size = len(shares)
-    p, n = F.col("posteriors"), F.col("n_tokens")
-
-    def reach(steps: list[list[np.ndarray]]) -> np.ndarray:
-        """Expected tokens per domain after each of the given series of steps."""
-        rates = documents.select("posteriors", "n_tokens", *(rate_of(s).alias(f"rate{i}") for i, s in enumerate(steps)))
-        row = rates.agg(*(F.sum(n * F.col(f"rate{i}") * p[d]) for i in range(len(steps)) for d in range(size))).first()
-        return np.array([v or 0.0 for v in row]).reshape(-1, size)
-
-    def spread(steps: list[np.ndarray], missing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Joint spread of the posteriors of all documents, and of those free to move."""
-        pull = reduce(Column.__add__, (p[d] * float(m) for d, m in enumerate(missing)))
-        rated = documents.select("posteriors", "n_tokens", ((rate_of(steps) > F.col("least")) | (pull > 0)).alias("free"))
-        weights = n, F.when(F.col("free"), n).otherwise(0)
-        row = rated.agg(*(F.sum(w * p[i] * p[j]) for w in weights for i in range(size) for j in range(size))).first()
-        return tuple(np.array([v or 0.0 for v in row]).reshape(2, size, size))
-
-    steps: list[np.ndarray] = []
-    reached = reach([steps])[0]
-    if not reached.any():
+    levels = max(n for n in range(1, 101) if n == 1 or math.comb(n + size, size) <= MAX_GROUPS)
+    near = F.transform("posteriors", lambda p: F.floor(p * levels).cast("int"))
+    grouped = documents.withColumn("group", F.struct(near.alias("near"), "least"))
+    groups = grouped.groupBy("group").agg(F.array(*(
+        F.sum(F.col("n_tokens") * F.col("posteriors")[d]) for d in range(size))).alias("totals")).collect()
+    totals = np.array([row["totals"] for row in groups]).reshape(-1, size)
+    if not totals.any():
         return documents.withColumn("rate", F.lit(1.0))
-    total = tokens or float(reached.sum())
-    wanted = np.array(shares) / sum(shares) * total
-    for _ in range(MAX_ROUNDS):
-        missing = wanted - reached
-        loss = float(np.square(missing).sum())
-        if loss <= (TOLERANCE * total)**2:
-            break
-        every, free = spread(steps, missing)
-        newton = np.linalg.pinv(free, rcond=1e-9, hermitian=True) @ missing
-        damped = [np.linalg.solve(free + d * np.trace(every) * np.eye(size), missing) for d in DAMPING]
-        tried = [*(newton / 4**k for k in range(6)), *damped, missing / np.linalg.eigvalsh(every)[-1]]
-        results = reach([[*steps, step] for step in tried])
-        losses = np.square(wanted - results).sum(axis=1)
-        best = int(losses.argmin())
-        if losses[best] > loss * (1 - TOLERANCE):
-            break
-        steps.append(tried[best])
-        reached = results[best]
-    return documents.withColumn("rate", rate_of(steps))
+    wanted = np.array(shares) / sum(shares) * (tokens or totals.sum())
+    rates = projected_gradient(totals, np.array([row["group"]["least"] for row in groups]), wanted)
+    table = documents.sparkSession.createDataFrame(
+        [(row["group"], float(rate)) for row, rate in zip(groups, rates)],
+        "group struct<near: array<int>, least: double>, rate double")
+    return grouped.join(F.broadcast(table), "group").drop("group")
 
 
 def domains_of(labels: DataFrame) -> DataFrame:
