@@ -150,7 +150,9 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.quarantine_bad_files(T.archive_listing(spark, data_dir))
+    """Write the archive's bad files to the quarantine table and return it."""
+    table = SnapshotTable(spark, state_dir(spark, "bad_files", data_dir))
+    return table.read(table.write(A.quarantine_bad_files(T.archive_listing(spark, data_dir))))
 
 
 # -- grid ---------------------------------------------------------------------------
@@ -434,7 +436,11 @@ def tier_thresholds_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.coverage_gaps(_leads(spark, data_dir))
+    """List areas with few callable leads, and write their search centres as seeds for the next crawl."""
+    leads = durable(_leads(spark, data_dir).select("area", "has_phone", "search_lat", "search_lng"))
+    gaps = M.coverage_gaps(leads)
+    SnapshotTable(spark, state_dir(spark, "gap_seeds", data_dir)).write(M.gap_seeds(leads, gaps))
+    return gaps
 
 
 def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:

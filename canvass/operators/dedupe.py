@@ -41,7 +41,8 @@ def link_listings(leads: DataFrame, radius_m: float = 50.0) -> DataFrame:
     Leads sharing a phone are linked to the smallest place id holding that
     phone (a star per phone, so a phone shared by many leads adds one edge
     per lead, never all pairs). Leads with the same trimmed, lower-cased
-    name are linked when within ``radius_m`` metres (a bucketed radius join).
+    name are linked when within ``radius_m`` metres: those at one spot to the
+    smallest place id there, and these to each other by a bucketed radius join.
     """
     base = leads.where(F.col("place_id").isNotNull())
     phones = base.where(F.col("phone_clean").isNotNull() & (F.col("phone_clean") != ""))
@@ -51,11 +52,14 @@ def link_listings(leads: DataFrame, radius_m: float = 50.0) -> DataFrame:
                         "latitude", "longitude") \
         .where(F.col("_name").isNotNull() & (F.col("_name") != "")
                & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    right = named.select(F.col("place_id").alias("dst"), "_name",
-                         F.col("latitude").alias("r_lat"), F.col("longitude").alias("r_lng"))
-    near = radius_join(named, right, radius_m, ("latitude", "longitude"), ("r_lat", "r_lng"),
-                       on=["_name"]).select(F.col("place_id").alias("src"), "dst")
-    return phone_edges.unionByName(near).where(F.col("src") != F.col("dst"))
+    spot = ["_name", "latitude", "longitude"]
+    spots = named.groupBy(spot).agg(F.min("place_id").alias("dst"))
+    same_spot = named.join(spots, spot).select(F.col("place_id").alias("src"), "dst")
+    left = spots.withColumnRenamed("dst", "src")
+    right = spots.select("dst", "_name", F.col("latitude").alias("r_lat"), F.col("longitude").alias("r_lng"))
+    near = radius_join(left, right, radius_m, ("latitude", "longitude"), ("r_lat", "r_lng"),
+                       on=["_name"]).where("src > dst").select("src", "dst")
+    return phone_edges.unionByName(same_spot).unionByName(near).where(F.col("src") != F.col("dst"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -57,6 +57,19 @@ def coverage_gaps(leads: DataFrame, min_callable_pct: float = 75.0) -> DataFrame
         ratio_half_up(F.col("callable_leads"), F.col("leads")).alias("callable_pct"), "search_centres")
 
 
+def gap_seeds(leads: DataFrame, gaps: DataFrame, rings: int = 1) -> DataFrame:
+    """The search centres behind the leads of the areas in ``gaps``, as seeds for the next crawl.
+
+    One row per area and centre: ``seed_name`` (the area, '' if NULL), ``lat``,
+    ``lng`` and ``rings``, the cells to search around it.
+    """
+    centres = (leads.where(F.col("search_lat").isNotNull() & F.col("search_lng").isNotNull())
+               .select("area", F.col("search_lat").alias("lat"), F.col("search_lng").alias("lng")).distinct())
+    listed = gaps.select(F.col("area").alias("_gap"))
+    return centres.join(listed, F.col("area").eqNullSafe(F.col("_gap")), "left_semi").select(
+        F.coalesce("area", F.lit("")).alias("seed_name"), "lat", "lng", F.lit(rings).alias("rings")).distinct()
+
+
 def lead_totals(leads: DataFrame) -> DataFrame:
     """One row of global statistics; coverage is NULL when there are no leads."""
     g = leads.agg(

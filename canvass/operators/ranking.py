@@ -23,9 +23,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     """Add a 1-based ``name`` column following ``order`` (ties broken arbitrarily).
 
     The order keys should make the order total when a unique rank is needed.
+    Without ``partitions`` there are as many as any shuffle has in the session
+    (``spark.sql.shuffle.partitions``), and small ones are joined at run time.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    sorted_df = ranges.sortWithinPartitions(*order)
     with_pos = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
     with_pos = durable(with_pos.withColumn("_part", F.shiftright(F.col("_mid"), 33))
                        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canvass.operators import dedupe as D
-from canvass.operators import search
+from canvass.operators import grid, marts, search
 from canvass.plans import crawl
 from canvass.plans.ingest import ArchiveLoader
 from canvass.sources.export import export_csv
@@ -68,6 +68,25 @@ def test_clusters_match_brute_force(spark):
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "e": ("e", 3), "f": ("e", 3), "g": ("e", 3)}
 
 
+def test_leads_at_one_spot_get_one_link_each(spark):
+    # Made-up leads of one name: 300 at one spot and 2 a few metres off.
+    leads = [_lead(f"p{i:03d}", "Tea Hub", None, 17.0, 78.0 + 0.0001 * max(i - 299, 0)) for i in range(302)]
+    df = spark.createDataFrame(leads, "place_id string, name string, phone_clean string, latitude double, longitude double")
+    assert D.link_listings(df).count() == 299 + 3
+    clusters = D.duplicate_listing_clusters(df)
+    assert {(r["cluster_id"], r["cluster_size"]) for r in clusters.collect()} == {("p000", 302)} and clusters.count() == 302
+
+
+def test_gap_seeds_are_the_centres_of_listed_areas(spark):
+    leads = spark.createDataFrame(
+        [("a", False, 1.0, 2.0), ("a", False, 1.0, 2.0), ("a", True, 1.5, 2.0), (None, False, 3.0, 4.0),
+         ("", False, None, 4.0), ("b", True, 5.0, 6.0)],
+        "area string, has_phone boolean, search_lat double, search_lng double")
+    seeds = marts.gap_seeds(leads, marts.coverage_gaps(leads), rings=2)
+    assert sorted(map(tuple, seeds.collect())) == [("", 3.0, 4.0, 2), ("a", 1.0, 2.0, 2), ("a", 1.5, 2.0, 2)]
+    assert grid.cover_seeds(seeds).count() > 0
+
+
 def test_connected_components_long_chain(spark):
     n = 40
     edges = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(n)], "src string, dst string")
