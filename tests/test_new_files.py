@@ -48,7 +48,7 @@ def test_second_run_reports_what_it_changed(spark, tmp_path):
 
 def test_a_load_leaves_other_buckets_alone(spark, tmp_path):
     many = [(1, f"c{i}", [f"p{i}-{j}" for j in range(10)]) for i in range(30)]
-    loader = ArchiveLoader(spark, str(tmp_path))
+    loader = ArchiveLoader(spark, str(tmp_path), bucket_places=5)
     loader.load(archive(spark, many), T0)
     old = {f.bucket: f.folder for f in loader.state.folders() if f.table == "places"}
     loader.load(archive(spark, many + [(2, "c1", ["p1-1"])]), T0 + DAY)
@@ -58,6 +58,20 @@ def test_a_load_leaves_other_buckets_alone(spark, tmp_path):
     assert loader.places().count() == 300 and loader.files().count() == 31
 
 
+def test_buckets_multiply_as_the_table_grows(spark, tmp_path):
+    loader = ArchiveLoader(spark, str(tmp_path), bucket_places=4)
+    first = [(1, "c1", ["a", "b", "c"])]
+    loader.load(archive(spark, first), T0)
+    assert {f.buckets for f in loader.state.folders() if f.table == "places"} == {1}
+    more = first + [(2, "c2", ["a", *(f"p{i}" for i in range(20))])]
+    changes = loader.load_and_report(archive(spark, more), T0 + DAY)
+    assert {r["place_id"]: r["change"] for r in changes.collect()} == {
+        "a": "updated", **{f"p{i}": "inserted" for i in range(20)}}
+    assert {f.buckets for f in loader.state.folders() if f.table == "places"} == {8}
+    assert {r["place_id"]: r["path"] for r in loader.places().collect()} == {
+        "a": "raw/2/c2", "b": "raw/1/c1", "c": "raw/1/c1", **{f"p{i}": "raw/2/c2" for i in range(20)}}
+
+
 def test_long_logs_become_one_folder(spark, tmp_path, monkeypatch):
     from canvass.plans import state
     monkeypatch.setattr(state, "LOG_FOLDERS", 2)
