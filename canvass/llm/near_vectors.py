@@ -1,10 +1,12 @@
 """Find near-duplicate embeddings by an exact range join.
 
-On vectors of length one a least cosine is a greatest distance. Every vector
-has its home in the cell of its nearest pivot and visits all cells that may
-hold a vector within that distance; the triangle inequality says which. Cells
-are compared on their own, in parts of bounded size. Links are counted where
-they are found and never written out as pairs.
+On vectors of length one a least cosine is a greatest distance. Vectors are
+sorted by their nearest pivot and packed into blocks. By the triangle
+inequality, two blocks whose distances to a pivot lie further apart than that
+hold no link; all others are compared. Blocks are stored once and read by
+every task that compares them, so the space needed grows with the number of
+vectors, not of comparisons. Links are counted where they are found and never
+written out as pairs.
 """
 
 from __future__ import annotations
@@ -12,82 +14,121 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm.vectors import by_length, distances, key_by_pivot, matrix, pick_pivots, usable_vectors
+from canvass.llm.vectors import by_length, distances, matrix, pick_pivots
 from canvass.operators.dedupe import connected_components
 from canvass.session import durable, table_path
 
 COSINE = 0.9
 PIVOTS = 8
-PART_ROWS = 4096
-VISITOR_ROWS = 8192  # visitors compared with a part in one task
+BLOCK_ROWS = 8192
 CHUNK = 512
 
 
-def compare_part(cosine: float):
-    """A function that links visitors with the vectors at home in a part."""
-    def compare(home: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        out = {"vec_id": [], "links": [], "root": []}
-        if len(home) and len(visitors):
-            rows, ids = matrix(home["vector"]), home["vec_id"].to_numpy()
-            others, names = matrix(visitors["vector"]), visitors["vec_id"].to_numpy()
-            group = np.arange(len(ids))  # of linked vectors at home
-            least = ids.copy()  # smallest id of each group, visitors included
-            linked_to = np.full(len(names), -1)
-            counts = np.zeros(len(names), np.int64)
-            for start in range(0, len(names), CHUNK):
-                linked = others[start:start + CHUNK] @ rows.T >= cosine
+def unit(rows: np.ndarray) -> np.ndarray:
+    """The rows as vectors of length one, in double precision."""
+    rows = rows.astype(np.float64)
+    return rows / np.sqrt((rows**2).sum(axis=1))[:, None]
+
+
+def usable_rows(batches):
+    """The rows of Arrow batches whose ``vector`` has a direction: neither zero
+    nor holding null or non-finite components."""
+    for batch in batches:
+        vectors = batch.column("vector")
+        parts = vectors.flatten()
+        sound = pc.fill_null(pc.is_finite(parts), False).to_numpy(zero_copy_only=False).reshape(len(batch), -1).all(axis=1)
+        batch = batch.filter(pa.array(sound))
+        if batch.num_rows:
+            with np.errstate(over="ignore"):
+                squares = (matrix(batch.column("vector")).astype(np.float64)**2).sum(axis=1)
+            yield batch.filter(pa.array(squares > 0))
+
+
+def link_blocks(cosine: float):
+    """A function that links the vectors of one block with those of another, or of itself."""
+    def compare(ids: np.ndarray, rows: np.ndarray, names: np.ndarray, others: np.ndarray, same: bool):
+        group = np.arange(len(ids))  # of linked vectors in the first block
+        least = ids.copy()  # smallest id of each group, those of the second block included
+        linked_to = np.full(len(names), -1)
+        counts, more = np.zeros(len(names), np.int64), np.zeros(len(ids), np.int64)
+        for start in range(0, len(names), CHUNK):
+            linked = others[start:start + CHUNK] @ rows.T >= cosine
+            if same:
                 linked &= names[start:start + CHUNK, None] != ids
-                counts[start:start + CHUNK] = linked.sum(axis=1)
-                for i in np.flatnonzero(linked.any(axis=1)):
-                    members = np.unique(group[linked[i]])
-                    first = members[0]
-                    if len(members) > 1:
-                        group[np.isin(group, members)] = first
-                    least[first] = min(least[members].min(), names[start + i])
-                    linked_to[start + i] = np.flatnonzero(linked[i])[0]
-            touched = np.flatnonzero(linked_to >= 0)
-            at_home = np.flatnonzero(least[group] != ids)
-            out = {"vec_id": np.concatenate([names[touched], ids[at_home]]),
-                   "links": np.concatenate([counts[touched], np.zeros(len(at_home), np.int64)]),
-                   "root": np.concatenate([least[group[linked_to[touched]]], least[group[at_home]]])}
-        return pd.DataFrame(out, dtype="int64")
-
-    return compare
+            found = np.flatnonzero(linked.any(axis=1))
+            if len(found):
+                counts[start + found] = linked[found].sum(axis=1)
+                more += linked[found].sum(axis=0)
+            for i in found:
+                members = np.unique(group[linked[i]])
+                first = members[0]
+                if len(members) > 1:
+                    group[np.isin(group, members)] = first
+                least[first] = min(least[members].min(), names[start + i])
+                linked_to[start + i] = np.flatnonzero(linked[i])[0]
+        touched = np.flatnonzero(linked_to >= 0)
+        at_home = np.flatnonzero(least[group] != ids) if same else np.flatnonzero(more)
+        return (np.concatenate([names[touched], ids[at_home]]),
+                np.concatenate([counts[touched], np.zeros(len(at_home), np.int64) if same else more[at_home]]),
+                np.concatenate([least[group[linked_to[touched]]], least[group[at_home]]]))
+
+    def run(batches):
+        for batch in batches:
+            for pair in batch.to_pylist():
+                ids, names = (np.frombuffer(pair[c], np.int64) for c in ("ids", "other_ids"))
+                rows, others = (unit(np.frombuffer(pair[c], pair["kind"]).reshape(len(i), -1))
+                                for c, i in (("vectors", ids), ("other_vectors", names)))
+                found = compare(ids, rows, names, others, pair["block"] == pair["other_block"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["vec_id", "links", "root"])
+
+    return run
 
 
 def link_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
-    """Links among equally long vectors of length one, as counted in each part:
+    """Links among equally long vectors, as counted for each pair of blocks:
     ``vec_id``, ``links`` and ``root``, a smaller id it is linked with over others."""
-    radius = np.sqrt(2 - 2 * cosine) + 1e-9
-    chosen = pick_pivots(vectors, PIVOTS)
-    pivots = chosen if len(chosen) else np.zeros((1, 1))
-    keyed, cells = key_by_pivot(vectors, pivots, PART_ROWS)
-    blocks = -(-keyed.count() // VISITOR_ROWS) or 1
-    parts = dict(zip(cells["cell"], cells["parts"]))
-    most = dict(zip(cells["cell"], cells["most"]))
-
-    def visit(groups):
-        for group in groups:
-            if len(group):
-                far = distances(matrix(group["vector"]), pivots)
-                for cell, count in parts.items():
-                    # A vector in the cell is nearer to its pivot than to this one's.
-                    near = (far[:, cell] <= group["distance"] + 2 * radius) & (far[:, cell] <= most[cell] + radius)
-                    for part in range(count):
-                        yield group.loc[near, ["vec_id", "vector"]].assign(cell=cell, part=part)
-
-    visitors = keyed.select("vec_id", "vector", "distance").mapInPandas(
-        visit, "vec_id bigint, vector array<double>, cell int, part int").withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    home = keyed.select("vec_id", "vector", "cell", "part",
-                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    keys = ["cell", "part", "block"]
-    return durable(home.groupBy(*keys).cogroup(visitors.groupBy(*keys)).applyInPandas(
-        compare_part(cosine), "vec_id bigint, links bigint, root bigint"))
+    usable = vectors.mapInArrow(usable_rows, vectors.schema)
+    chosen = pick_pivots(usable, PIVOTS)
+    pivots = unit(chosen) if len(chosen) else np.zeros((1, 1))
+    radius = float(np.sqrt(2 - 2 * cosine) + 1e-9)
+    count = -(-vectors.count() // BLOCK_ROWS) or 1
+
+    def key(batches):
+        for batch in batches:
+            if batch.num_rows:
+                far = distances(unit(matrix(batch.column("vector"))), pivots)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(far.argmin(axis=1).astype(np.int32)), pa.array(far.min(axis=1))],
+                    names=[*batch.schema.names, "cell", "distance"])
+
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows:
+                rows, ids = matrix(batch.column("vector")), batch.column("vec_id").to_numpy()
+                far = distances(unit(rows), pivots)
+                yield pa.RecordBatch.from_pylist([{
+                    "ids": ids.tobytes(), "vectors": rows.tobytes(), "kind": rows.dtype.str,
+                    "least": far.min(axis=0).tolist(), "most": far.max(axis=0).tolist()}])
+
+    keyed = usable.mapInArrow(key, f"vec_id bigint, vector {vectors.schema['vector'].dataType.simpleString()}, cell int, distance double")
+    # Equal vectors are told apart by their ids, so many copies fill many blocks.
+    blocks = durable(keyed.repartitionByRange(count, "cell", "distance", "vec_id").select("vec_id", "vector").mapInArrow(
+        pack, "ids binary, vectors binary, kind string, least array<double>, most array<double>")
+        .coalesce(count).withColumn("block", F.monotonically_increasing_id()))
+    others = blocks.drop("kind").select(*(F.col(c).alias(f"other_{c}") for c in blocks.columns if c != "kind"))
+
+    def within(low: str, high: str):
+        return F.forall(F.zip_with(low, high, lambda a, b: a - b), lambda gap: gap <= radius)
+
+    pairs = blocks.join(others.hint("shuffle_replicate_nl"), (F.col("block") <= F.col("other_block"))
+                        & within("least", "other_most") & within("other_least", "most"))
+    return durable(pairs.select("block", "other_block", "kind", "ids", "vectors", "other_ids", "other_vectors").mapInArrow(
+        link_blocks(cosine), "vec_id bigint, links bigint, root bigint").coalesce(count * 8))
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -99,9 +140,10 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     Only vectors of equal length are compared. Those that are null, zero, or
     hold null or non-finite components link with nothing. ``vec_id`` must be unique.
     """
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    vectors = usable_vectors(embeddings).withColumn("_norm", norm).where("_norm > 0").select(
-        "vec_id", F.transform("vector", lambda x: x / F.col("_norm")).alias("vector"))
+    single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
+    vector = F.col("embedding") if single else F.col("embedding").cast("array<double>")
+    vectors = embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector")) \
+        .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0))
     found = reduce(DataFrame.unionByName, [link_vectors(v, cosine) for v in by_length(vectors)])
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     joined = connected_components(found.where("vec_id != root").select(

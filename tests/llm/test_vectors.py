@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from canvass.llm import near_vectors as near
 from canvass.llm.near_vectors import near_vectors
 from canvass.llm.top_k import top_k
 from canvass.llm.vectors import usable_vectors
@@ -54,6 +55,21 @@ def test_near_vectors_equal_brute_force(spark, vectors):
     assert all(r["n_links"] == 0 and r["component_id"] == r["vec_id"] and r["kept"] for r in alone)
 
 
+def test_near_vectors_are_not_copied_for_each_comparison(spark, vectors, monkeypatch):
+    stored, keep = [], near.durable
+
+    def store(df):
+        stored.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(near, "durable", store)
+    rows = [(i, v.tolist(), None) for i, v in enumerate(vectors)]
+    few = near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert "Exchange" not in stored[-1]  # of the comparisons
+    monkeypatch.setattr(near, "BLOCK_ROWS", 60, raising=False)
+    assert sorted(near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()) == sorted(few)
+
+
 def test_without_usable_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert top_k(usable_vectors(none), F.lit(True), 3).count() == 0
