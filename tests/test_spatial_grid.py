@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from canvass.functions.geo import DEFAULT_LATTICE
 from canvass.operators import grid as G
 from canvass.operators import search
-from canvass.operators.spatial import nearest_distance, radius_join
+from canvass.functions.geo import haversine_m
+from canvass.operators import spatial
+from canvass.operators.spatial import nearest_distance, nearest_point, radius_join
 
 
 def _hav(a_lat, a_lng, b_lat, b_lng):
@@ -132,3 +134,18 @@ def test_nearby_search_by_distance(spark):
     by_reviews = {r["place_id"]: r["rank"] for r in search.nearby_search(req, pl).collect()}
     by_distance = {r["place_id"]: r["rank"] for r in search.nearby_search(req, pl, rank_by="distance").collect()}
     assert by_reviews == {"far": 1, "near": 2} and by_distance == {"near": 1, "far": 2}
+
+
+def test_dense_centres_are_searched_in_finer_cubes(spark, monkeypatch):
+    draw = random.Random(3)
+    spots = [(draw.uniform(17.4, 17.401), draw.uniform(78.4, 78.401)) for _ in range(1500)]  # about 100 m wide
+    centres = spark.createDataFrame([(i, *spots[i % 1500]) for i in range(4500)], "name int, c_lat double, c_lng double")
+    points = spark.createDataFrame([(i, draw.uniform(17.399, 17.402), draw.uniform(78.399, 78.402)) for i in range(60)],
+                                   "id int, lat double, lng double")
+    sizes, pick = [], spatial._cube_sizes
+    monkeypatch.setattr(spatial, "_cube_sizes", lambda placed: sizes.append((placed.count(), pick(placed))) or sizes[-1][1])
+    got = {r["id"]: (r["distance_m"], r["name"]) for r in nearest_point(points, centres, "id", "name").collect()}
+    assert sizes == [(1500, (*spatial.CUBES_M, *spatial.FINER_M[:2]))]
+    every = points.crossJoin(centres).groupBy("id").agg(
+        F.min(F.struct(haversine_m(F.col("lat"), F.col("lng"), F.col("c_lat"), F.col("c_lng")).alias("d"), "name")).alias("best"))
+    assert got == {r["id"]: tuple(r["best"]) for r in every.collect()}
