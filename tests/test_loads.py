@@ -120,3 +120,18 @@ def test_loader_gives_the_same_table_without_broadcast(spark, tmp_path, monkeypa
     shuffled.load(arc, T0)
     assert _places(small) == _places(shuffled)
     assert _rows(small.files(), ["path", "state", "n_docs"]) == _rows(shuffled.files(), ["path", "state", "n_docs"])
+
+
+def test_documents_move_once_to_be_merged(spark, tmp_path, monkeypatch):
+    loader = ArchiveLoader(spark, str(tmp_path / "state"))
+    plans, commit = [], loader.state.commit
+
+    def watch(changed, added):
+        plans.append(changed["places"][0]._jdf.queryExecution().executedPlan().toString())
+        return commit(changed, added)
+
+    monkeypatch.setattr(loader.state, "commit", watch)
+    file = ("raw/a", "c1", "restaurant", T0, json.dumps([doc(pid="A"), doc(pid="B")]))
+    assert loader.load(listing(spark, [file, file]), T0).documents == 2  # listed twice
+    assert _rows(loader.places(), ["place_id", "position"]) == [("A", 0), ("B", 1)]
+    assert plans[0].count("Exchange hashpartitioning") == 1
