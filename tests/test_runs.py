@@ -79,6 +79,15 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert AS.distinct_facts(facts).count() == data.select("path").distinct().count()
 
 
+def test_cells_with_few_places_need_little_memory(spark):
+    files = [(f"raw/{i}", f"c{i}", "restaurant", T0, json.dumps([doc(pid=f"{j or ''}", cell=f"c{i}") for j in range(120)]))
+             for i in range(20)]
+    found = search.approx_distinct_places(listing(spark, files))
+    # Sketches of fixed size take kilobytes for each cell, and miscount some of these.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["documents"], r["est_places"]) for r in found.collect()} == {(120, 120.0)}
+
+
 def test_approx_distinct_places_within_error(spark):
     d = scale_dir("sf0.01")
     est = {r["cell_id"]: (r["documents"], r["est_places"]) for r in jobs.approx_distinct_places(spark, d).collect()}
