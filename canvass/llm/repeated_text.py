@@ -74,13 +74,10 @@ def known_texts(docs: DataFrame) -> DataFrame:
 
 def repeated_sentences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Sentences that occurred before: ``doc_id, start, end, first_doc_id``."""
-    units = text_units(docs, min_words)
-    repeated = units.groupBy("low", "high").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"),
-        F.max(F.col("again").cast("int")).alias("_again")) \
-        .where("first_doc_id < _last OR _again = 1").select("low", "high", "first_doc_id")
-    return units.join(repeated, ["low", "high"]).where("doc_id > first_doc_id OR again") \
-        .select("doc_id", "start", "end", "first_doc_id")
+    # Joining units with their first occurrences would cut up all texts twice.
+    first = F.min("doc_id").over(Window.partitionBy("low", "high"))
+    return text_units(docs, min_words).withColumn("first_doc_id", first) \
+        .where("doc_id > first_doc_id OR again").select("doc_id", "start", "end", "first_doc_id")
 
 
 def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -155,12 +152,10 @@ def equal_runs(mine: list[str], theirs: list[str], shift: int):
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Passages of at least ``PASSAGE`` words that occurred before:
     ``doc_id, start, end, first_doc_id``."""
-    marks, known = text_marks(docs), known_texts(docs)
-    place = F.struct("doc_id", "word", "start", "end")
-    firsts = marks.groupBy("mark").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("_n")) \
-        .where("_n > 1").select("mark", "first")
+    known = known_texts(docs)
+    first = F.min(F.struct("doc_id", "word", "start", "end")).over(Window.partitionBy("mark"))
     # Marks at the same distance from their first occurrence belong to one comparison.
-    pairs = marks.join(firsts, "mark") \
+    pairs = text_marks(docs).withColumn("first", first) \
         .where("doc_id > first.doc_id OR doc_id = first.doc_id AND word > first.word") \
         .groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"),
                  (F.col("word") - F.col("first.word")).alias("ahead")) \

@@ -83,6 +83,14 @@ def test_repeated_passages_are_found_wherever_they_begin(spark):
             for r in rows] == [(2, cut, 0), (3, short, 1), (4, words[500:600], 4)]
 
 
+def test_texts_are_cut_up_once_for_each_kind_of_repeat(spark):
+    docs = frame(spark, ["The same long passage stands in many texts."])
+    for find, passes in [(repeated_text.repeated_sentences, 1), (repeated_text.repeated_runs, 2)]:
+        # Runs take one more pass, over the surroundings of equal marks only.
+        plan = find(docs)._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"MapInArrow run\(", plan)) == passes, plan
+
+
 def test_piece_ids_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=default_model_file())
