@@ -106,6 +106,20 @@ def test_piece_ids_equal_the_library(spark):
     assert piece_ids.decode_documents(encoded).where("text = '' OR text IS NULL").count() == 2
 
 
+def test_short_units_are_encoded_together(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+    library = SentencePieceProcessor(model_file=default_model_file())
+    alone, pieces = [], piece_ids.Encoder.pieces
+    monkeypatch.setattr(piece_ids.Encoder, "pieces", lambda self, unit: alone.append(unit) or pieces(self, unit))
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abeinrstꙮé", k=draw.randint(1, 40))) for _ in range(5000)]
+    texts = [" ".join(words), *words[:500], *("=" * n for n in range(62, 67)), *(" " * n + "x" for n in range(62, 67))]
+    ids, counts = piece_ids.Encoder(load_vocabulary()).encode(texts)
+    ends = counts.cumsum()
+    assert [ids[e - n:e].tolist() for e, n in zip(ends, counts)] == [library.encode(t) for t in texts]
+    assert alone and all(len(unit) > 64 for unit in alone)
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
         "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
 VALID = {"email": bool, "ip": personal_data.valid_ip, "card": personal_data.valid_card, "phone": personal_data.valid_phone}
